@@ -60,7 +60,8 @@ UNION ALL SELECT 'disputes', count(*), CAST(9 AS INTEGER) FROM disputes"""
 
 ORDER_PAYMENT_VALUE_SQL = f"""
 WITH p AS ({CLEAN_PAYMENTS_SQL}),
-per AS (SELECT canonical_order_id, sum(payment_value) AS v FROM p GROUP BY 1)
+per AS (SELECT canonical_order_id, CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE) AS v
+        FROM p GROUP BY 1)
 SELECT o.order_id, coalesce(per.v, 0.0) AS order_value
 FROM (SELECT DISTINCT order_id FROM shop_orders) o
 LEFT JOIN per ON per.canonical_order_id = o.order_id"""

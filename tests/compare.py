@@ -42,11 +42,26 @@ def normalise(rows, digits: int = 9) -> list[tuple]:
     return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
 
 
-def assert_same(spark_df, sql: str, base_dir: str, digits: int = 9) -> None:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same_rows(got_rows, cols, exp_rows, got_cols, rel: float = 1e-9) -> None:
+    assert got_cols == cols, (got_cols, cols)
+    assert len(got_rows) == len(exp_rows), (len(got_rows), len(exp_rows))
+    g, e = normalise(got_rows, 6), normalise(exp_rows, 6)
+    g_full = sorted((tuple(_norm(x, 17) for x in r) for r in got_rows),
+                    key=lambda r: repr(tuple(_norm(x, 6) for x in r)))
+    e_full = sorted((tuple(_norm(x, 17) for x in r) for r in exp_rows),
+                    key=lambda r: repr(tuple(_norm(x, 6) for x in r)))
+    assert len(g) == len(e)
+    for a, b in zip(g_full, e_full):
+        assert len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)), (a, b)
+
+
+def assert_same(spark_df, sql: str, base_dir: str, rel: float = 1e-9) -> None:
     got_rows = spark_df.collect()
     cols, exp_rows = duck(sql, base_dir)
-    assert spark_df.columns == cols, (spark_df.columns, cols)
-    assert len(got_rows) == len(exp_rows), (len(got_rows), len(exp_rows))
-    g, e = normalise(got_rows, digits), normalise(exp_rows, digits)
-    for a, b in zip(g, e):
-        assert a == b, (a, b)
+    assert_same_rows(got_rows, cols, exp_rows, spark_df.columns, rel)

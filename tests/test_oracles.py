@@ -5,6 +5,7 @@ import os
 import pytest
 
 from riskloom.plans import diagnostics as diag
+from riskloom.plans import history as hist
 from riskloom.plans import labelling as lab
 from riskloom.plans import timing as tim
 from tests.compare import assert_same
@@ -37,6 +38,13 @@ CASES = {
     "disputes_before_purchase": (tim.disputes_before_purchase, tim.DISPUTES_BEFORE_PURCHASE_SQL),
     "dispute_gap_summary": (tim.dispute_gap_summary, tim.DISPUTE_GAP_SUMMARY_SQL),
     "purchase_calendar_parts": (tim.purchase_calendar_parts, tim.PURCHASE_CALENDAR_PARTS_SQL),
+    "customer_history": (hist.customer_history, hist.CUSTOMER_HISTORY_SQL),
+    "merchant_history": (hist.merchant_history, hist.MERCHANT_HISTORY_SQL),
+    "point_in_time_merchant_history": (hist.point_in_time_merchant_history,
+                                       hist.POINT_IN_TIME_MERCHANT_HISTORY_SQL),
+    "merchant_cold_start": (hist.merchant_cold_start, hist.MERCHANT_COLD_START_SQL),
+    "history_feature_summary": (hist.history_feature_summary, hist.HISTORY_FEATURE_SUMMARY_SQL),
+    "history_enriched_payments": (hist.history_enriched_payments, hist.HISTORY_ENRICHED_PAYMENTS_SQL),
 }
 
 
