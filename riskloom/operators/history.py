@@ -80,7 +80,7 @@ def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Colu
     NULL only in the last bucket. Rows with a NULL entity are returned with
     NULL totals.
     """
-    keyed = df.where(F.col(entity).isNotNull()).withColumn("__bucket", bucket)
+    keyed = df.where(F.col(entity).isNotNull()).withColumn("__pt_bucket", bucket)
     for name, expr in sums.items():
         keyed = keyed.withColumn(f"__x_{name}", expr)
     if last is not None:
@@ -90,18 +90,18 @@ def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Colu
     cell_aggs += [F.sum(f"__x_{name}").alias(f"__cell_{name}") for name in sums]
     if last is not None:
         cell_aggs.append(F.max("__last_src").alias("__cell_last"))
-    cells = keyed.groupBy(entity, "__bucket").agg(*cell_aggs)
+    cells = keyed.groupBy(entity, "__pt_bucket").agg(*cell_aggs)
 
-    before = Window.partitionBy(entity).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(entity).orderBy("__pt_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offs = [F.coalesce(F.sum("__cell_rows").over(before), F.lit(0)).alias("__off_rows")]
     offs += [F.coalesce(F.sum(f"__cell_{name}").over(before), F.lit(0)).alias(f"__off_{name}")
              for name in sums]
     if last is not None:
         offs.append(F.max("__cell_last").over(before).alias("__off_last"))
-    offsets = cells.select(entity, "__bucket", *offs)
+    offsets = cells.select(entity, "__pt_bucket", *offs)
 
-    joined = keyed.join(offsets, [entity, "__bucket"], "inner")
-    w = Window.partitionBy(entity, "__bucket").orderBy(*order_by)
+    joined = keyed.join(offsets, [entity, "__pt_bucket"], "inner")
+    w = Window.partitionBy(entity, "__pt_bucket").orderBy(*order_by)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     out = joined.withColumn(count_name, (F.col("__off_rows") + F.row_number().over(w) - 1).cast("long"))
     for name in sums:
@@ -109,7 +109,7 @@ def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Colu
                              + F.coalesce(F.sum(f"__x_{name}").over(earlier), F.lit(0)))
     if last is not None:
         out = out.withColumn(last[0], F.coalesce(F.lag("__last_src").over(w), F.col("__off_last")))
-    helper = ["__bucket", "__off_rows", "__last_src", "__off_last"]
+    helper = ["__pt_bucket", "__off_rows", "__last_src", "__off_last"]
     helper += [f"__x_{n}" for n in sums] + [f"__off_{n}" for n in sums]
     out = out.drop(*helper)
 
