@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.quantiles import exact_medians
 from riskloom.operators import bootstrap, decisions, features, history, metrics, models, split
 from riskloom.plans.common import load, work_path
-from riskloom.plans.labelling import labelled_table
+from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL, LABELLED_PAYMENTS_SQL, labelled_table
 from riskloom.sources.stages import read_audit_trail, read_stage, write_audit_trail, write_stage
 
 WEIGHT = "__weight"
@@ -199,14 +199,15 @@ def _standardised(df: DataFrame, stats: list[tuple[str, float, float, float]], k
     return df.select(*keep, *[((F.col(c) - F.lit(m)) / F.lit(s)).alias(c) for c, m, _, s in stats])
 
 
-def _scaled_logistic(filled: DataFrame, columns: list[str], max_iter: int = 2000) -> DataFrame:
+def _scaled_logistic(filled: DataFrame, columns: list[str], max_iter: int = 2000,
+                     tol: float = 1e-6) -> DataFrame:
     """Standardise by training mean and population std, fit, score the test rows."""
     train = filled.where(F.col("is_test") == 0)
     stats = features.standardization(train, columns)
     scaled = _standardised(filled, stats, SPLIT_KEEP)
     n_train = train.count()
     _, scores = _fit_scores(scaled.where(F.col("is_test") == 0), scaled.where(F.col("is_test") == 1),
-                            columns, models.logistic(WEIGHT, LABEL, n_train, max_iter=max_iter),
+                            columns, models.logistic(WEIGHT, LABEL, n_train, max_iter=max_iter, tol=tol),
                             [*KEYS, LABEL])
     return scores
 
@@ -403,3 +404,111 @@ def case_contributing_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run(spark, base_dir)
     cols = [f"feature_{i}" for i in range(len(run.feature_names))]
     return models.contributions(run.imputed_test, run.coefficients, cols, KEYS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CLEAN = CLEAN_PAYMENTS_SQL
+
+MEDIAN_IMPUTED_PAYMENTS_SQL = f"""
+WITH p AS ({_CLEAN}),
+m AS (SELECT quantile_cont(payment_value, 0.5) AS mv, quantile_cont(payment_installments, 0.5) AS mi FROM p)
+SELECT transaction_id, coalesce(payment_value, mv) AS payment_value_filled,
+       coalesce(CAST(payment_installments AS DOUBLE), mi) AS payment_installments_filled
+FROM p, m"""
+
+AMOUNT_TERTILE_BUCKETS_SQL = f"""
+WITH p AS ({_CLEAN}),
+m AS (SELECT quantile_cont(payment_value, 0.5) AS mv FROM p),
+f AS (SELECT p.*, coalesce(payment_value, mv) AS filled FROM p, m),
+e AS (SELECT quantile_cont(filled, 1 / 3) AS e1, quantile_cont(filled, 2 / 3) AS e2 FROM f)
+SELECT transaction_id, payment_value,
+       CASE WHEN filled <= e1 THEN 'low' WHEN filled <= e2 THEN 'medium' WHEN filled IS NOT NULL THEN 'high' END
+         AS amount_bucket, e1 AS edge_low, e2 AS edge_high
+FROM f, e"""
+
+_BUCKETED_SQL = f"""
+WITH l AS ({LABELLED_PAYMENTS_SQL}),
+m AS (SELECT quantile_cont(payment_value, 0.5) AS mv FROM l),
+f AS (SELECT l.*, coalesce(payment_value, mv) AS filled FROM l, m),
+e AS (SELECT quantile_cont(filled, 1 / 3) AS e1, quantile_cont(filled, 2 / 3) AS e2 FROM f)
+SELECT f.*, CASE WHEN filled <= e1 THEN 'low' WHEN filled <= e2 THEN 'medium'
+                 WHEN filled IS NOT NULL THEN 'high' END AS amount_bucket
+FROM f, e"""
+
+ONE_HOT_VOCABULARY_SQL = f"""
+WITH b AS ({_BUCKETED_SQL}),
+u AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS source_column, CAST({c} AS VARCHAR) AS level FROM b"
+    for c in features.CATEGORICALS + [features.BUCKET_COLUMN]) + """),
+c AS (SELECT source_column, level, count(*) AS rows FROM u GROUP BY ALL),
+n AS (SELECT DISTINCT source_column, NULL::VARCHAR AS level, 0::BIGINT AS rows FROM u
+      WHERE source_column NOT IN (SELECT source_column FROM c WHERE level IS NULL))
+SELECT source_column, level,
+       CASE WHEN level IS NULL THEN source_column || '_nan' ELSE source_column || '_' || level END
+         AS dummy_column, rows
+FROM (SELECT * FROM c UNION ALL SELECT * FROM n)"""
+
+_NUMERIC_MODEL_FEATURES = ["payment_value", "payment_installments", "delivery_delay_days",
+                           "purchase_to_delivery_days", "payment_total", "payment_count",
+                           "total_to_value_ratio", "is_delayed", "purchase_hour", "purchase_dow"]
+
+MODEL_FEATURE_COLUMNS_SQL = (
+    " UNION ALL ".join(f"SELECT '{c}' AS feature, 'numeric' AS feature_type" for c in _NUMERIC_MODEL_FEATURES)
+    + f" UNION ALL SELECT dummy_column, 'boolean' FROM ({ONE_HOT_VOCABULARY_SQL})")
+
+_CURRENT_DUMMIES_SQL = f"""
+SELECT dummy_column FROM ({ONE_HOT_VOCABULARY_SQL}) WHERE source_column <> 'amount_bucket'"""
+
+
+def _set_sql(model: str, parts: list[str]) -> str:
+    sel = []
+    for part in parts:
+        if part == "A":
+            sel += [f"SELECT '{model}' AS model, '{c}' AS feature" for c in features.CURRENT_NUMERIC]
+            sel.append(f"SELECT '{model}', dummy_column FROM ({_CURRENT_DUMMIES_SQL})")
+        elif part == "B":
+            sel += [f"SELECT '{model}', '{c}'" for c in history.CUSTOMER_FEATURES]
+        else:
+            sel += [f"SELECT '{model}', '{c}'" for c in history.MERCHANT_FEATURES]
+    return " UNION ALL ".join(sel)
+
+
+COMPARISON_FEATURE_SETS_SQL = " UNION ALL ".join(
+    _set_sql(m, p) for m, p in [("A", ["A"]), ("B", ["B"]), ("C", ["A", "B"]), ("D", ["D"]),
+                                ("E", ["A", "B", "D"]), ("F", ["A", "B", "D"])])
+
+_QUOTAS_SQL = f"""
+WITH l AS ({LABELLED_PAYMENTS_SQL}),
+k AS (SELECT is_disputed, count(*) AS nc FROM l GROUP BY 1),
+t AS (SELECT sum(nc) AS n, CAST(ceil(0.2 * sum(nc)) AS BIGINT) AS tt FROM k),
+q AS (SELECT k.is_disputed, k.nc, (tt * nc) // n AS base, (tt * nc) % n AS rem, tt FROM k, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, is_disputed) AS rk,
+             tt - sum(base) OVER () AS extra FROM q)
+SELECT is_disputed, nc, CAST(base + CASE WHEN rk <= extra THEN 1 ELSE 0 END AS BIGINT) AS quota FROM r"""
+
+STRATIFIED_SPLIT_COUNTS_SQL = f"""
+SELECT CAST(is_disputed AS INTEGER) AS is_disputed, nc AS rows, quota AS test_rows, nc - quota AS train_rows
+FROM ({_QUOTAS_SQL})"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH c AS ({STRATIFIED_SPLIT_COUNTS_SQL})
+SELECT is_disputed, train_rows, (SELECT sum(train_rows) FROM c) / (2.0 * train_rows) AS weight FROM c"""
+
+_SPLIT_ROWS_SQL = f"""
+WITH l AS ({LABELLED_PAYMENTS_SQL}), q AS ({_QUOTAS_SQL}),
+h AS (SELECT l.*, row_number() OVER (PARTITION BY l.is_disputed
+             ORDER BY md5('42:' || transaction_id || ':' || coalesce(dispute_id, ''))) AS hr FROM l)
+SELECT h.*, CASE WHEN hr <= q.quota THEN 1 ELSE 0 END AS is_test
+FROM h JOIN q ON q.is_disputed = h.is_disputed"""
+
+TRAINING_STANDARDIZATION_SQL = f"""
+WITH s AS ({_SPLIT_ROWS_SQL}),
+m AS (SELECT """ + ", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in features.CURRENT_NUMERIC) + """ FROM s),
+f AS (SELECT is_test, """ + ", ".join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}"
+                                       for c in features.CURRENT_NUMERIC) + """ FROM s, m),
+u AS (""" + " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS x FROM f WHERE is_test = 0"
+                               for c in features.CURRENT_NUMERIC) + """)
+SELECT feature, avg(x) AS mean, stddev_pop(x) AS std,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM u GROUP BY feature"""
