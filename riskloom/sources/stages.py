@@ -45,3 +45,20 @@ def write_audit_trail(df: DataFrame, path: str) -> None:
 def read_audit_trail(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Re-read an audit trail with its columns in the written order."""
     return spark.read.parquet(path).select(*columns)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    The folder is ``spark.checkpoint.dir``, which on a cluster names storage
+    every executor can reach; a lost executor then rereads files instead of
+    recomputing the plan.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
