@@ -406,7 +406,7 @@ def case_contributing_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.contributions(run.imputed_test, run.coefficients, cols, KEYS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _CLEAN = CLEAN_PAYMENTS_SQL
 
@@ -512,3 +512,27 @@ u AS (""" + " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS x FROM f WHERE
 SELECT feature, avg(x) AS mean, stddev_pop(x) AS std,
        CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
 FROM u GROUP BY feature"""
+
+
+# ---------------------------------------------------------------- reports on the trained models
+
+
+def model_review_business_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business view of the trained risk model's stored audit trail (no re-ranking)."""
+    run = _run(spark, base_dir)
+    return metrics.review_metrics(run.decisions)
+
+
+def model_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class report of the trained risk model at probability one half."""
+    return risk_model_report(_run(spark, base_dir), spark)["classification_report"]
+
+
+def forest_bootstrap_auc_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap interval of the comparison forest's held-out ROC-AUC."""
+    prep = prepare_enriched(spark, base_dir)
+    frame, _, cols = feature_frame(prep.rows, _set_exprs(prep.state.vocabulary, "F"), SPLIT_KEEP)
+    filled, med = _imputed(frame, cols, SPLIT_KEEP)
+    cols = [c for c in cols if med.get(c) is not None]
+    scores = _materialise(spark, _forest_scores(filled, cols, 300), "forest_scores")
+    return bootstrap.bootstrap_auc(scores, "risk_score", LABEL, replicates=1000)
