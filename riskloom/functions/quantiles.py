@@ -158,14 +158,17 @@ def _narrow(long_df: DataFrame, searches: list[_Search]) -> list[_Search]:
     return list(out.values())
 
 
-def select_ranks(long_df: DataFrame, wanted: dict, counts: dict) -> dict:
+def select_ranks(long_df: DataFrame, wanted: dict, counts: dict, distinct: dict | None = None) -> dict:
     """Exact values at 0-based ranks of ``v`` per key ``k`` of ``long_df(k, v)``.
 
-    ``wanted`` maps key -> ranks; ``counts`` maps key -> number of values.
-    NULL values must already be removed. Returns {(key, rank): value}.
+    ``wanted`` maps key -> ranks; ``counts`` maps key -> number of values;
+    ``distinct`` may map key -> estimated distinct values, letting keys with
+    few distinct values be fetched at once. NULL values must already be
+    removed. Returns {(key, rank): value}.
     """
     result: dict = {}
-    searches = [_Search(key=k, rows=counts[k], ranks=sorted(set(r)))
+    distinct = distinct or {}
+    searches = [_Search(key=k, rows=counts[k], ranks=sorted(set(r)), distinct=distinct.get(k))
                 for k, r in wanted.items() if r and counts.get(k, 0) > 0]
     for _ in range(MAX_ROUNDS):
         done = [s for s in searches if s.small()]
@@ -212,8 +215,10 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     if persist:
         long_df = long_df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        by_pos = {r["k"]: r["n"] for r in
-                  long_df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+        stats = long_df.groupBy("k").agg(F.count(F.lit(1)).alias("n"),
+                                         F.approx_count_distinct("v", 0.05).alias("d")).collect()
+        by_pos = {r["k"]: r["n"] for r in stats}
+        distinct = {r["k"]: r["d"] for r in stats}
         wanted = {}
         for i in range(len(columns)):
             n = by_pos.get(i, 0)
@@ -223,7 +228,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     lo, hi, _ = interpolation_ranks(n, p)
                     ranks.update((lo, hi))
                 wanted[i] = sorted(ranks)
-        picked = select_ranks(long_df, wanted, by_pos)
+        picked = select_ranks(long_df, wanted, by_pos, distinct)
         out: dict[str, list[float | None]] = {}
         for i, c in enumerate(columns):
             n = by_pos.get(i, 0)

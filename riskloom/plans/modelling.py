@@ -328,7 +328,7 @@ def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_
     cols = [f"feature_{i}" for i in range(len(names))]
     train = prep.rows.where(F.col("is_test") == 0)
     n_train = train.count()
-    model = models.fit_pipeline(train, statement, cols, models.logistic(WEIGHT, LABEL, n_train))
+    model = models.fit_pipeline(train, statement, cols, models.logistic(WEIGHT, LABEL, n_train, tol=1e-8))
     model.write().overwrite().save(model_path)
 
     test = prep.rows.where(F.col("is_test") == 1)
