@@ -55,3 +55,17 @@ def audit_preview(decided: DataFrame, columns: list[str], k: int = 200) -> DataF
 def inspect_case(decided: DataFrame, case_id: str, columns: list[str]) -> DataFrame:
     """Every row of one case, looked up by payment id."""
     return decided.where(F.col("transaction_id") == F.lit(case_id)).select(*columns)
+
+
+def case_details(decided: DataFrame, case_id: str, shown: list[str] | None = None) -> DataFrame:
+    """Every other column of one case as (row, column, value) text, for a detail view.
+
+    ``shown`` columns (score, decision, outcome) are left out; the rest are
+    unpivoted into one row per column with the value cast to text.
+    """
+    shown = shown or ["risk_score", "decision", "actual_disputed"]
+    rest = [c for c in decided.columns if c not in shown and c != "transaction_id"]
+    rows = (decided.where(F.col("transaction_id") == F.lit(case_id))
+            .select("transaction_id", F.monotonically_increasing_id().alias("row"),
+                    *[F.col(c).cast("string").alias(c) for c in rest]))
+    return rows.unpivot(["transaction_id", "row"], rest, "column", "value")

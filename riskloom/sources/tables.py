@@ -130,7 +130,10 @@ def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parqu
         raw = spark.read.parquet(path)
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", multiline_csv).option("inferSchema", False).csv(path))
+               .option("multiLine", multiline_csv).option("inferSchema", False)
+               # Text keeps its spaces: ' credit_card' and 'credit_card' are different levels.
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
         raw = raw.select(*[F.when(F.col(c).isin("", "NA", "NaN", "nan", "null", "NULL"),
                                   F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns])
     else:
