@@ -71,7 +71,8 @@ def _tag(searches: list[_Search]) -> Column:
     return expr
 
 
-def _fetch(long_df: DataFrame, searches: list[_Search], result: dict) -> None:
+def _fetch(rows_for, searches: list[_Search], result: dict) -> None:
+    long_df = rows_for(sorted({s.key for s in searches}))
     rows = (long_df.withColumn("s", _tag(searches)).where(F.col("s").isNotNull())
             .groupBy("s", "v").agg(F.count(F.lit(1)).alias("c")).collect())
     per: dict[int, list] = {i: [] for i in range(len(searches))}
@@ -90,7 +91,8 @@ def _fetch(long_df: DataFrame, searches: list[_Search], result: dict) -> None:
                 raise RuntimeError("rank beyond the fetched values")
 
 
-def _narrow(long_df: DataFrame, searches: list[_Search]) -> list[_Search]:
+def _narrow(rows_for, searches: list[_Search]) -> list[_Search]:
+    long_df = rows_for(sorted({s.key for s in searches}))
     tagged = long_df.withColumn("s", _tag(searches)).where(F.col("s").isNotNull())
     shares = {}
     for i, s in enumerate(searches):
@@ -158,14 +160,17 @@ def _narrow(long_df: DataFrame, searches: list[_Search]) -> list[_Search]:
     return list(out.values())
 
 
-def select_ranks(long_df: DataFrame, wanted: dict, counts: dict, distinct: dict | None = None) -> dict:
-    """Exact values at 0-based ranks of ``v`` per key ``k`` of ``long_df(k, v)``.
+def select_ranks(rows, wanted: dict, counts: dict, distinct: dict | None = None) -> dict:
+    """Exact values at 0-based ranks of ``v`` per key ``k``.
 
+    ``rows`` is a DataFrame(k, v) or a function that builds one holding only
+    the given keys (so each round reads only the keys still searched).
     ``wanted`` maps key -> ranks; ``counts`` maps key -> number of values;
     ``distinct`` may map key -> estimated distinct values, letting keys with
     few distinct values be fetched at once. NULL values must already be
     removed. Returns {(key, rank): value}.
     """
+    rows_for = rows if callable(rows) else (lambda keys: rows)
     result: dict = {}
     distinct = distinct or {}
     searches = [_Search(key=k, rows=counts[k], ranks=sorted(set(r)), distinct=distinct.get(k))
@@ -173,11 +178,11 @@ def select_ranks(long_df: DataFrame, wanted: dict, counts: dict, distinct: dict
     for _ in range(MAX_ROUNDS):
         done = [s for s in searches if s.small()]
         if done:
-            _fetch(long_df, done, result)
+            _fetch(rows_for, done, result)
         searches = [s for s in searches if not s.small()]
         if not searches:
             return result
-        searches = _narrow(long_df, searches)
+        searches = _narrow(rows_for, searches)
     raise RuntimeError("exact rank selection did not converge")
 
 
@@ -194,10 +199,15 @@ def interpolate(lo_v, hi_v, frac: float) -> float:
     return float(lo_v) + frac * (float(hi_v) - float(lo_v))
 
 
-def long_values(df: DataFrame, columns: list[str], value_type: str = "double") -> DataFrame:
-    """Unpivot ``columns`` to (k, v), k being the column position; NULL and NaN dropped."""
-    structs = [F.struct(F.lit(i).alias("k"), F.col(c).cast(value_type).alias("v"))
-               for i, c in enumerate(columns)]
+def long_values(df: DataFrame, columns: list[str], keys: list[int] | None = None,
+                value_type: str = "double") -> DataFrame:
+    """Unpivot ``columns`` to (k, v), k being the column position; NULL and NaN dropped.
+
+    ``keys`` restricts the output to those positions, so a pass over many
+    columns only generates rows for the columns it needs.
+    """
+    keep = range(len(columns)) if keys is None else keys
+    structs = [F.struct(F.lit(i).alias("k"), F.col(columns[i]).cast(value_type).alias("v")) for i in keep]
     out = df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
     if value_type == "double":
         out = out.where(~F.isnan("v"))
@@ -209,16 +219,22 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     """Exact, linearly interpolated quantiles of several columns in few passes.
 
     Missing values (NULL, NaN) are ignored. Returns {column: [one value per
-    prob]}, with None for a column that has no values.
+    prob]}, with None for a column that has no values. Only the projection
+    of ``columns`` is kept between passes (never an unpivoted copy, which
+    would multiply the rows by the number of columns).
     """
-    long_df = long_values(df, columns)
+    names = [f"c{i}" for i in range(len(columns))]
+    wide = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
+    wide = wide.select(*[F.when(~F.isnan(n), F.col(n)).alias(n) for n in names])
     if persist:
-        long_df = long_df.persist(StorageLevel.MEMORY_AND_DISK)
+        wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = long_df.groupBy("k").agg(F.count(F.lit(1)).alias("n"),
-                                         F.approx_count_distinct("v", 0.05).alias("d")).collect()
-        by_pos = {r["k"]: r["n"] for r in stats}
-        distinct = {r["k"]: r["d"] for r in stats}
+        aggs = []
+        for n in names:
+            aggs += [F.count(n).alias(f"n_{n}"), F.approx_count_distinct(n, 0.05).alias(f"d_{n}")]
+        stats = wide.agg(*aggs).collect()[0]
+        by_pos = {i: stats[f"n_{n}"] for i, n in enumerate(names)}
+        distinct = {i: stats[f"d_{n}"] for i, n in enumerate(names)}
         wanted = {}
         for i in range(len(columns)):
             n = by_pos.get(i, 0)
@@ -228,7 +244,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     lo, hi, _ = interpolation_ranks(n, p)
                     ranks.update((lo, hi))
                 wanted[i] = sorted(ranks)
-        picked = select_ranks(long_df, wanted, by_pos, distinct)
+        picked = select_ranks(lambda keys: long_values(wide, names, keys), wanted, by_pos, distinct)
         out: dict[str, list[float | None]] = {}
         for i, c in enumerate(columns):
             n = by_pos.get(i, 0)
@@ -243,7 +259,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         return out
     finally:
         if persist:
-            long_df.unpersist()
+            wide.unpersist()
 
 
 def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
