@@ -9,8 +9,8 @@ nor repeats rows:
   keys in update mode; each micro-batch writes its changes to its own
   ``batch=<id>`` folder with overwrite, so replaying a batch after a crash
   rewrites the same files. The current table is the last change per key;
-- the incremental labelled table rewrites, per micro-batch, only the
-  hash buckets of payment ids that the batch touches.
+- the incremental labelled table is stored by payment month and rebuilds,
+  per micro-batch, only the months the batch touches.
 """
 
 from __future__ import annotations
@@ -168,57 +168,101 @@ def _bucket(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None while nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # the folder holds no file yet
+        return None
+
+
 def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buckets: int = 64
                          ) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that merges payment and dispute events into a stored labelled table.
 
     Events carry ``kind`` ('payment' or 'dispute') and the row in ``payment``
-    or ``dispute``. Payment rows (joined to their order rows) and disputes
-    are kept in ``store/payments`` and ``store/disputes`` partitioned by
-    (bucket of payment id, batch); the labelled table in ``store/labelled``
-    is rebuilt only for the buckets the batch touches, with dynamic
-    partition overwrite, so replaying a batch is harmless.
+    or ``dispute``. The store is laid out by the payment's month (of
+    ``paid_at``), because disputes arrive for recent payments:
+
+    - ``payments/month=/batch=``: payment rows joined to their order rows;
+    - ``index/bucket=/batch=``: payment id -> month, hash-bucketed by id, so
+      a dispute batch reads only the buckets of its ids;
+    - ``disputes/month=/batch=``: disputes filed under their payment's month;
+    - ``pending/batch=``: disputes whose payment has not arrived yet,
+      versioned per batch and retried on every batch;
+    - ``labelled/month=``: the labelled table, rebuilt only for the months
+      a batch touches.
+
+    Every write replaces exactly the partitions of the current batch id
+    (dynamic partition overwrite) and reads only versions up to it, so
+    replaying a batch after a crash gives the same store. A payment id is
+    assumed to keep its month (copies and re-exports share ``paid_at``).
     """
-    o = orders.select(*order_columns(orders))
+    orders = orders.select(*order_columns(orders))
+    dynamic = {"partitionOverwriteMode": "dynamic"}
 
     def merge(events: DataFrame, batch_id: int) -> None:
+        events = events.persist()
         pay = events.where(F.col("kind") == "payment").select("payment.*")
-        dis = events.where(F.col("kind") == "dispute").select("dispute.*")
-        po = labels.payments_with_orders(pay, o)
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        (po.withColumn("bucket", _bucket("transaction_id", buckets)).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").options(**writer_opts).partitionBy("bucket", "batch")
-         .parquet(f"{store}/payments"))
-        (dis.withColumn("bucket", F.when(F.col("transaction_id").isNotNull(), _bucket("transaction_id", buckets)))
-         .withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").options(**writer_opts).partitionBy("bucket", "batch")
+        dis = (events.where(F.col("kind") == "dispute").select("dispute.*")
+               .where(F.col("transaction_id").isNotNull()))
+        month = F.date_trunc("month", F.col("paid_at")).cast("date")
+
+        po = labels.payments_with_orders(pay, orders).withColumn("month", month)
+        (po.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").options(**dynamic)
+         .partitionBy("month", "batch").parquet(f"{store}/payments"))
+        (pay.select("transaction_id", month.alias("month")).distinct()
+         .withColumn("bucket", _bucket("transaction_id", buckets)).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").options(**dynamic).partitionBy("bucket", "batch")
+         .parquet(f"{store}/index"))
+
+        # Disputes of this batch plus those still waiting from earlier batches.
+        waiting = dis
+        pending = _read(spark, f"{store}/pending")
+        if pending is not None:
+            last = pending.where(F.col("batch") < batch_id).agg(F.max("batch")).collect()[0][0]
+            if last is not None:
+                waiting = waiting.unionByName(pending.where(F.col("batch") == last).drop("batch"))
+        waiting = waiting.withColumn("bucket", _bucket("transaction_id", buckets))
+        touched_buckets = [r[0] for r in waiting.select("bucket").distinct().collect()]
+        index = _read(spark, f"{store}/index")
+        if index is not None and touched_buckets:
+            ids = (index.where(F.col("bucket").isin(touched_buckets) & (F.col("batch") <= batch_id))
+                   .select(F.col("transaction_id").alias("__t"), "month").distinct())
+            located = waiting.join(ids, waiting["transaction_id"] == ids["__t"], "left").drop("__t", "bucket")
+        else:
+            located = waiting.drop("bucket").withColumn("month", F.lit(None).cast("date"))
+        located = located.persist()
+        (located.where(F.col("month").isNotNull()).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").options(**dynamic).partitionBy("month", "batch")
          .parquet(f"{store}/disputes"))
-        touched = [r[0] for r in
-                   events.select(F.coalesce("payment.transaction_id", "dispute.transaction_id").alias("t"))
-                   .where(F.col("t").isNotNull()).select(_bucket("t", buckets).alias("b")).distinct().collect()]
-        if not touched:
+        (located.where(F.col("month").isNull()).drop("month").withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{store}/pending"))
+
+        months = [r[0] for r in po.select("month")
+                  .union(located.where(F.col("month").isNotNull()).select("month")).distinct().collect()]
+        located.unpersist()
+        events.unpersist()
+        if not months:
             return
-        po_rows = _read_buckets(spark, f"{store}/payments", touched, po.schema)
-        d_rows = _read_buckets(spark, f"{store}/disputes", touched, dis.schema)
-        dl = labels.dispute_labels(d_rows).withColumnRenamed("transaction_id", "__dispute_txn")
-        rows = po_rows.join(dl, po_rows["transaction_id"] == dl["__dispute_txn"], "left").drop("__dispute_txn")
+        stored_po = (spark.read.parquet(f"{store}/payments")
+                     .where(F.col("month").isin(months) & (F.col("batch") <= batch_id)).drop("batch"))
+        stored_d = _read(spark, f"{store}/disputes")
+        if stored_d is None:
+            stored_d = spark.createDataFrame([], dis.schema).withColumn("month", F.lit(None).cast("date"))
+        else:
+            stored_d = stored_d.where(F.col("month").isin(months) & (F.col("batch") <= batch_id)).drop("batch")
+        # Disputes are filed under their payment's month, so the join key is (payment id, month).
+        dl = stored_d.select(F.col("transaction_id").alias("__t"), F.col("month").alias("__m"),
+                             "dispute_id", *labels.DISPUTE_ATTRIBUTES, F.lit(1).alias("is_disputed"))
+        rows = stored_po.join(dl, (stored_po["transaction_id"] == F.col("__t"))
+                              & (stored_po["month"] == F.col("__m")), "left").drop("__t", "__m")
         rows = rows.withColumn("is_disputed", F.coalesce("is_disputed", F.lit(0)).cast("int"))
-        (rows.withColumn("bucket", _bucket("transaction_id", buckets))
-         .write.mode("overwrite").options(**writer_opts).partitionBy("bucket")
-         .parquet(f"{store}/labelled"))
+        rows.write.mode("overwrite").options(**dynamic).partitionBy("month").parquet(f"{store}/labelled")
 
     return merge
 
 
-def _read_buckets(spark: SparkSession, path: str, buckets: list[int], schema) -> DataFrame:
-    """Rows of the given buckets of a store; empty when nothing was stored yet."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # the store holds no file yet
-        return spark.createDataFrame([], schema)
-    return stored.where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
-
-
 def event_stream(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     """One stream of payment and dispute events with a common schema."""
     p_struct = F.struct(*[F.col(c) for c in payments.columns])
