@@ -84,10 +84,13 @@ class RawTables:
     disputes: DataFrame
 
 
-def _typed(col_name: str, source_type: T.DataType, target: T.DataType) -> Column:
+def _typed(col_name: str, source_type: T.DataType, target: T.DataType, strict: bool = False) -> Column:
     c = F.col(col_name)
     if source_type == target:
         out = c
+    elif strict:
+        # ANSI casts fail the job on an unreadable value instead of giving NULL.
+        out = c.cast("double").cast(target) if isinstance(target, T.LongType) else c.cast(target)
     elif isinstance(target, T.LongType) and isinstance(source_type, T.StringType):
         # "3.0" cast straight to bigint is NULL; go through double.
         out = c.try_cast("double").try_cast("bigint")
@@ -98,15 +101,16 @@ def _typed(col_name: str, source_type: T.DataType, target: T.DataType) -> Column
     return out.alias(col_name)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, strict: bool = False) -> DataFrame:
     """Cast the known columns of ``table`` to their declared types, by name.
 
     Known columns come first in declared order; unknown columns follow
     unchanged. Absent known columns are skipped, so partial extracts load.
+    Unreadable values become NULL, or fail the job when ``strict``.
     """
     declared = DECLARED[table]
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols = [_typed(name, present[name], dtype) for name, dtype in declared if name in present]
+    cols = [_typed(name, present[name], dtype, strict) for name, dtype in declared if name in present]
     known = {name for name, _ in declared}
     cols += [F.col(f.name) for f in df.schema.fields if f.name not in known]
     return df.select(*cols)
@@ -117,13 +121,14 @@ def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet",
-               multiline_csv: bool = False) -> DataFrame:
+               multiline_csv: bool = False, strict: bool = False) -> DataFrame:
     """Read one raw feed from ``base_dir`` and conform its types.
 
     ``fmt`` is ``parquet`` (the default) or ``csv``. CSV is read as text and
     cast by column name, because an explicit CSV schema binds by position.
     ``multiline_csv`` allows quoted newlines in free text at the cost of
-    reading each file in one task.
+    reading each file in one task. ``strict`` makes an unreadable number or
+    time fail the job rather than load as NULL.
     """
     path = table_path(base_dir, table, fmt)
     if fmt == "parquet":
@@ -138,7 +143,7 @@ def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parqu
                                   F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns])
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return conform(raw, table)
+    return conform(raw, table, strict)
 
 
 def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawTables:

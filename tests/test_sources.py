@@ -41,3 +41,16 @@ def test_case_details_lists_other_columns(spark):
     assert sorted(r["value"] for r in rows if r["column"] == "dispute_id" and r["value"]) == ["d1"]
     assert decisions.case_details(df, "missing").count() == 0
     assert df.where(F.col("transaction_id") == "t1").count() == 2
+
+
+def test_strict_reading_rejects_unreadable_times(spark):
+    import pytest
+    out = tempfile.mkdtemp(prefix="riskloom-csv-")
+    # Made-up order rows for the test; the second purchase time is unreadable.
+    spark.createDataFrame([("1", "2024-01-02 03:04:05"), ("2", "not a time")],
+                          "order_id string, order_purchase_timestamp string") \
+        .write.option("header", True).csv(f"{out}/{ORDERS}.csv")
+    lenient = read_table(spark, out, ORDERS, fmt="csv")
+    assert sorted(r[1] is None for r in lenient.collect()) == [False, True]
+    with pytest.raises(Exception):
+        read_table(spark, out, ORDERS, fmt="csv", strict=True).collect()
