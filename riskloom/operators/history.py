@@ -11,7 +11,7 @@ marketplace seller holding a tenth of all orders would then be a single
 task at cluster scale. :func:`prior_totals` therefore works in two levels:
 
 1. rows are grouped into (entity, bucket) cells, where the bucket is a
-   monotone function of the ordering (the purchase month); a partial
+   monotone function of the ordering (the purchase day); a partial
    aggregate gives each cell its row count and sums;
 2. a window over the small cell table turns those into offsets: the totals
    of all earlier cells of the entity;
@@ -31,8 +31,12 @@ from riskloom.functions.columns import days_between, is_canceled, is_delayed, pa
 from riskloom.operators.joins import existence_flag, left_join_spread_nulls
 
 TS = "order_purchase_timestamp"
-# Bucket for rows without a purchase time: after every real month.
-NULL_TIME_BUCKET = "9999-12-01"
+# Bucket for rows without a purchase time: after every real day.
+NULL_TIME_BUCKET = "9999-12-31"
+# Width of a history cell. A day keeps even a merchant with a tenth of all
+# orders to a small share per window partition, while the cell table stays
+# no larger than the rows.
+BUCKET_UNIT = "day"
 # Exact type for summing two-decimal amounts.
 MONEY = "decimal(18,2)"
 
@@ -60,10 +64,10 @@ def chronological_order() -> list[Column]:
             F.asc_nulls_first("delivery_delay_days"), F.asc_nulls_first("order_status")]
 
 
-def month_bucket(ts: str | Column = TS) -> Column:
-    """Purchase month; rows without a time go to a bucket after all months."""
+def time_bucket(ts: str | Column = TS, unit: str = BUCKET_UNIT) -> Column:
+    """Truncated purchase time; rows without a time go to a bucket after all others."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(F.date_trunc("month", t), F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz"))
+    return F.coalesce(F.date_trunc(unit, t), F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz"))
 
 
 def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Column],
@@ -141,7 +145,7 @@ def customer_history(orders: DataFrame, payments: DataFrame, keep: list[str] | N
     """
     base = order_values(orders, payments)
     ranked = prior_totals(
-        base, "customer_id", month_bucket(), chronological_order(),
+        base, "customer_id", time_bucket(), chronological_order(),
         sums={"__spend": F.col("order_value"), "__cancels": is_canceled("order_status"),
               "__late": is_delayed("delivery_delay_days"),
               "__delay": F.coalesce(F.col("delivery_delay_days"), F.lit(0.0))},
@@ -172,7 +176,7 @@ def merchant_history(orders: DataFrame, disputes: DataFrame, keep: list[str] | N
     variant that only counts disputes already open at purchase time.
     """
     flagged = existence_flag(orders, "order_id", disputes, "canonical_order_id", "__flagged")
-    ranked = prior_totals(flagged, "merchant_id", month_bucket(), chronological_order(),
+    ranked = prior_totals(flagged, "merchant_id", time_bucket(), chronological_order(),
                           sums={"__disputed": F.col("__flagged")})
     n = F.col("__prior_rows")
     return ranked.select(
@@ -198,7 +202,7 @@ def point_in_time_merchant_history(orders: DataFrame, disputes: DataFrame) -> Da
     handful of shuffles with no per-merchant hot spot.
     """
     ranked = prior_totals(orders.where(F.col("merchant_id").isNotNull()), "merchant_id",
-                          month_bucket(), chronological_order(), sums={}, count_name="__rank")
+                          time_bucket(), chronological_order(), sums={}, count_name="__rank")
     first_open = (disputes.where(F.col("canonical_order_id").isNotNull())
                   .select("canonical_order_id", parse_event_time("dispute_opened_at").alias("__opened"))
                   .where(F.col("__opened").isNotNull())
@@ -220,7 +224,7 @@ def point_in_time_merchant_history(orders: DataFrame, disputes: DataFrame) -> Da
         F.when(late_open, F.lit(0.0)).otherwise(F.col("__rank") + 0.5).alias("__pos"),
         F.lit(1).alias("__w"), F.lit(False).alias("__is_row"))
     seq = rows.unionByName(events)
-    counted = prior_totals(seq, "merchant_id", month_bucket("__t"),
+    counted = prior_totals(seq, "merchant_id", time_bucket("__t"),
                            [F.asc_nulls_last("__t"), F.asc("__phase"), F.asc("__pos")],
                            sums={"__known": F.col("__w")}, count_name="__seq_rows")
     n = F.col("__rank")
