@@ -33,10 +33,12 @@ from riskloom.operators.joins import existence_flag, left_join_spread_nulls
 TS = "order_purchase_timestamp"
 # Bucket for rows without a purchase time: after every real day.
 NULL_TIME_BUCKET = "9999-12-31"
-# Width of a history cell. A day keeps even a merchant with a tenth of all
-# orders to a small share per window partition, while the cell table stays
-# no larger than the rows.
+# Width of a history cell for a hot entity. A day keeps even a merchant with
+# a tenth of all orders to a small share per window partition.
 BUCKET_UNIT = "day"
+# An entity is hot above this many rows (and above a thousandth of all rows,
+# so at most a thousand entity ids are ever listed).
+HOT_ROWS = 100_000
 # Exact type for summing two-decimal amounts.
 MONEY = "decimal(18,2)"
 
@@ -70,6 +72,30 @@ def time_bucket(ts: str | Column = TS, unit: str = BUCKET_UNIT) -> Column:
     return F.coalesce(F.date_trunc(unit, t), F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz"))
 
 
+def hot_entities(df: DataFrame, entity: str, min_rows: int | None = None) -> list:
+    """Entity values holding more than max(min_rows, rows / 1000) rows (at most 1,000 values)."""
+    min_rows = HOT_ROWS if min_rows is None else min_rows
+    counts = df.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).collect()[0][0] or 0
+    limit = max(min_rows, total // 1000)
+    return [r[0] for r in counts.where(F.col("n") > limit).select(entity).collect()]
+
+
+def adaptive_bucket(df: DataFrame, entity: str, ts: str | Column = TS) -> Column:
+    """Day cells for hot entities; one cell (plus the no-time cell) for all others.
+
+    Either way the bucket is monotone in the chronological order, so
+    :func:`prior_totals` stays exact; only hot entities pay for many cells.
+    """
+    hot = hot_entities(df, entity)
+    t = F.col(ts) if isinstance(ts, str) else ts
+    coarse = F.when(t.isNull(), F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz")).otherwise(
+        F.lit("0001-01-01").cast("timestamp_ntz"))
+    if not hot:
+        return coarse
+    return F.when(F.col(entity).isin(hot), time_bucket(ts)).otherwise(coarse)
+
+
 def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Column],
                  sums: dict[str, Column], last: tuple[str, Column] | None = None,
                  count_name: str = "__prior_rows") -> DataFrame:
@@ -145,7 +171,7 @@ def customer_history(orders: DataFrame, payments: DataFrame, keep: list[str] | N
     """
     base = order_values(orders, payments)
     ranked = prior_totals(
-        base, "customer_id", time_bucket(), chronological_order(),
+        base, "customer_id", adaptive_bucket(orders, "customer_id"), chronological_order(),
         sums={"__spend": F.col("order_value"), "__cancels": is_canceled("order_status"),
               "__late": is_delayed("delivery_delay_days"),
               "__delay": F.coalesce(F.col("delivery_delay_days"), F.lit(0.0))},
@@ -176,7 +202,7 @@ def merchant_history(orders: DataFrame, disputes: DataFrame, keep: list[str] | N
     variant that only counts disputes already open at purchase time.
     """
     flagged = existence_flag(orders, "order_id", disputes, "canonical_order_id", "__flagged")
-    ranked = prior_totals(flagged, "merchant_id", time_bucket(), chronological_order(),
+    ranked = prior_totals(flagged, "merchant_id", adaptive_bucket(orders, "merchant_id"), chronological_order(),
                           sums={"__disputed": F.col("__flagged")})
     n = F.col("__prior_rows")
     return ranked.select(
@@ -202,7 +228,8 @@ def point_in_time_merchant_history(orders: DataFrame, disputes: DataFrame) -> Da
     handful of shuffles with no per-merchant hot spot.
     """
     ranked = prior_totals(orders.where(F.col("merchant_id").isNotNull()), "merchant_id",
-                          time_bucket(), chronological_order(), sums={}, count_name="__rank")
+                          adaptive_bucket(orders, "merchant_id"), chronological_order(), sums={},
+                          count_name="__rank")
     first_open = (disputes.where(F.col("canonical_order_id").isNotNull())
                   .select("canonical_order_id", parse_event_time("dispute_opened_at").alias("__opened"))
                   .where(F.col("__opened").isNotNull())
@@ -224,7 +251,7 @@ def point_in_time_merchant_history(orders: DataFrame, disputes: DataFrame) -> Da
         F.when(late_open, F.lit(0.0)).otherwise(F.col("__rank") + 0.5).alias("__pos"),
         F.lit(1).alias("__w"), F.lit(False).alias("__is_row"))
     seq = rows.unionByName(events)
-    counted = prior_totals(seq, "merchant_id", time_bucket("__t"),
+    counted = prior_totals(seq, "merchant_id", adaptive_bucket(orders, "merchant_id", F.col("__t")),
                            [F.asc_nulls_last("__t"), F.asc("__phase"), F.asc("__pos")],
                            sums={"__known": F.col("__w")}, count_name="__seq_rows")
     n = F.col("__rank")
