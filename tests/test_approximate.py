@@ -39,3 +39,18 @@ def test_approximate_class_balance_within_two_percent(spark):
     exact = diag.class_balance(spark, base).collect()[0]
     assert got["payment_rows"] == exact["payment_rows"]
     assert abs(got["disputed_ids"] - exact["disputed_ids"]) <= 0.02 * exact["disputed_ids"]
+
+
+def test_approximate_amount_tertiles_within_bounds(spark):
+    from riskloom.plans import modelling
+    from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL
+
+    base = os.path.join(data_root(), "sf0.01")
+    _, rows = duck(f"SELECT payment_value FROM ({CLEAN_PAYMENTS_SQL})", base)
+    present = [r[0] for r in rows if r[0] is not None]
+    med = float(np.median(present))
+    filled = np.array([med if r[0] is None else r[0] for r in rows], float)
+    got = modelling.approximate_amount_tertiles(spark, base).collect()[0]
+    assert np.quantile(filled, 0.323) <= got["edge_low"] <= np.quantile(filled, 0.343)
+    assert np.quantile(filled, 0.657) <= got["edge_high"] <= np.quantile(filled, 0.677)
+    assert got["edge_low"] <= got["edge_high"]

@@ -158,6 +158,10 @@ def test_order_grouped_split_laws(spark):
     test_rows = sum(r["rows"] for r in rows if r["is_test"])
     largest = max(r["rows"] for r in rows)
     assert abs(test_rows - 0.2 * n) <= 0.005 * n + largest
+    if test_rows >= 2000:
+        share_test = sum(r["disputed_rows"] for r in rows if r["is_test"]) / test_rows
+        share_all = sum(r["disputed_rows"] for r in rows) / n
+        assert abs(share_test - share_all) <= 0.01, (share_test, share_all)
     assert len({r["group_key"] for r in rows}) == len(rows)
     again = sorted((r["group_key"], r["is_test"]) for r in mod.order_grouped_split(spark, base).collect())
     assert again == sorted((r["group_key"], r["is_test"]) for r in rows)
