@@ -8,6 +8,7 @@ instead of recomputing the joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -257,8 +258,8 @@ def random_forest_scores(spark: SparkSession, base_dir: str, trees: int = 300) -
     return _forest_scores(filled, cols, trees).select(*KEYS, "risk_score", F.col(LABEL).cast("int"))
 
 
-def compare_models(spark: SparkSession, base_dir: str, trees: int = 300,
-                   replicates: int = 1000) -> tuple[DataFrame, DataFrame]:
+def compare_models(spark: SparkSession, base_dir: str, trees: int = 300, replicates: int = 1000,
+                   parallelism: int = 6) -> tuple[DataFrame, DataFrame]:
     """Six models on one shared split: (model, n_features, roc_auc) and the forest's bootstrap."""
     prep = prepare_enriched(spark, base_dir)
     everything = _set_exprs(prep.state.vocabulary, "E")
@@ -266,18 +267,21 @@ def compare_models(spark: SparkSession, base_dir: str, trees: int = 300,
     filled, med = _imputed(frame, cols, SPLIT_KEEP)
     filled = _materialise(spark, filled, "comparison_input")
     position = dict(zip(names, cols))
-    results = []
-    forest_scores = None
-    for model_name in ["A", "B", "C", "D", "E", "F"]:
+
+    def fit(model_name: str) -> tuple[str, int, float | None, DataFrame]:
         wanted = [n for n, _ in _set_exprs(prep.state.vocabulary, model_name)]
         use = [position[n] for n in wanted if med.get(position[n]) is not None]
-        if model_name == "F":
-            forest_scores = _forest_scores(filled, use, trees)
-            scores = forest_scores
-        else:
-            scores = _scaled_logistic(filled, use)
+        scores = _forest_scores(filled, use, trees) if model_name == "F" else _scaled_logistic(filled, use)
+        scores = _materialise(spark, scores, f"comparison_scores_{model_name}")
         auc = metrics.roc_auc(scores, "risk_score", LABEL).collect()[0]["roc_auc"]
-        results.append((model_name, len(wanted), auc))
+        return model_name, len(wanted), auc, scores
+
+    # The six fits are independent; like MLlib's own model tuning, run them
+    # from parallel threads so their many small iteration jobs overlap.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fitted = list(pool.map(fit, ["A", "B", "C", "D", "E", "F"]))
+    results = [(m, n, auc) for m, n, auc, _ in fitted]
+    forest_scores = fitted[-1][3]
     table = spark.createDataFrame(results, "model string, n_features int, roc_auc double")
     interval = bootstrap.bootstrap_auc(forest_scores, "risk_score", LABEL, replicates=replicates)
     return table, interval
