@@ -1,4 +1,4 @@
-"""Feature, split and model jobs: reference SQL where the result is fixed, laws otherwise."""
+"""Feature, split and model jobs: DuckDB SQL where the result is fixed, laws otherwise."""
 
 import hashlib
 import math
