@@ -8,6 +8,7 @@ instead of recomputing the joins.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +29,12 @@ FEATURE_PREFIX = "feature:"
 
 
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, "stages", name)
+    """Write ``df`` to a folder of its own below the shared folder and read it back.
+
+    Each call gets a new folder, so jobs running side by side never
+    overwrite each other's intermediate data.
+    """
+    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
     write_stage(df, path)
     return read_stage(spark, path)
 
@@ -307,6 +313,7 @@ class RiskModelRun:
     audit_path: str
     model_path: str
     imputed_test: DataFrame       # test rows: keys, label and positional imputed features
+    raw_test: DataFrame           # test rows as labelled (the model's raw input)
 
 
 def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_path: str) -> RiskModelRun:
@@ -350,7 +357,8 @@ def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_
     coefs = models.coefficients(model, names)
     return RiskModelRun(model, names, coefs, cutoff,
                         trail.select(*KEYS, "risk_score", "actual_disputed", "decision"),
-                        audit_path, model_path, scored.select(*KEYS, "actual_disputed", *cols))
+                        audit_path, model_path, scored.select(*KEYS, "actual_disputed", *cols),
+                        test.drop("is_test", WEIGHT))
 
 
 def _run(spark: SparkSession, base_dir: str) -> RiskModelRun:
@@ -386,8 +394,7 @@ def saved_model_rescoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = _run(spark, base_dir)
     loaded = PipelineModel.load(run.model_path)
-    test = read_stage(spark, work_path(spark, "stages", "labelled_split")).where(F.col("is_test") == 1)
-    rescored = models.score(loaded, test.drop("is_test", WEIGHT), KEYS)
+    rescored = models.score(loaded, run.raw_test, KEYS)
     a = rescored.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"),
                                     F.min("risk_score").alias("low"), F.max("risk_score").alias("high"))
     b = run.decisions.groupBy(*[F.col(k).alias(f"s_{k}") for k in KEYS]).agg(
