@@ -2,7 +2,7 @@
 
 Documents and items are cut into passages of 16 words. A TF-IDF passage is
 projected on the leading right singular vectors of a sample of passages, which
-a randomised SVD finds with sums that Spark adds up over partitions. Document
+a randomised SVD finds from matrix products made over partitions. Document
 passages whose projection lies close to one of an item are candidates; those
 whose words are mostly foreign to the benchmark cannot pass the last check and
 are not projected. A candidate is a leak if the text around it holds most of the
@@ -27,7 +27,7 @@ from riskloom.sources.stages import checkpoint
 PASSAGE, STEP = 16, 8
 FEATURES = 1 << 14
 RANK, SPARE = 64, 8
-SAMPLE_PASSAGES = 20_000
+SAMPLE_PASSAGES = 8_000
 COSINE = 0.8
 SHARED_WEIGHT = 0.6
 VOCABULARY_BITS = 20
@@ -43,20 +43,24 @@ def _features(words: np.ndarray) -> np.ndarray:
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of the task's texts have each hashed word, and a few of their passages."""
     counts, texts, kept, ranks = np.zeros(FEATURES, np.int64), 0, [], []
+    highest = U(0xFFFFFFFFFFFFFFFF)
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column(0)):
             words, ends = word_hashes(data, offsets)
             texts += last - first
-            owner = np.repeat(np.arange(last - first), np.diff(ends))
-            seen = np.unique(owner * FEATURES + _features(words))
-            counts += np.bincount(seen % FEATURES, minlength=FEATURES)
+            features = _features(words)
+            for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+                seen = np.zeros(FEATURES, bool)
+                seen[features[start:end]] = True
+                counts += seen
             heads = np.arange(0, len(words) - PASSAGE + 1, PASSAGE)
-            if len(heads):
-                rank = words[heads] ^ words[heads + PASSAGE - 1] * U(0x9E3779B97F4A7C15)
-                ranks.append(rank)
-                kept.append(_features(words[heads[:, None] + np.arange(PASSAGE)]).astype(np.int32))
-                if sum(map(len, ranks)) > 4 * SAMPLE_PASSAGES:
-                    ranks, kept = _lowest(ranks, kept)
+            rank = words[heads] ^ words[heads + PASSAGE - 1] * U(0x9E3779B97F4A7C15)
+            heads, rank = heads[rank <= highest], rank[rank <= highest]
+            ranks.append(rank)
+            kept.append(features[heads[:, None] + np.arange(PASSAGE)].astype(np.int32))
+            if sum(map(len, ranks)) > 2 * SAMPLE_PASSAGES:
+                ranks, kept = _lowest(ranks, kept)
+                highest = ranks[0][-1]
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.r_[-1, used]), pa.array(np.r_[texts, counts[used]]), pa.nulls(len(used) + 1, pa.int64()),
@@ -76,7 +80,7 @@ def _lowest(ranks: list, kept: list) -> tuple[list, list]:
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A'A times ``right`` for the TF-IDF matrix A of all passages, summed by Spark."""
+    """A'A times ``right`` for the TF-IDF matrix A of all passages, one part per task (8 in all)."""
     weighted = (idf[:, None] * right).astype(np.float32)
     shared = passages.sparkSession.sparkContext.broadcast(weighted)
     width = right.shape[1]
@@ -85,17 +89,13 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, right: np.ndarray) -> np
         total = np.zeros((FEATURES, width))
         for batch in batches:
             rows = np.array(batch.column(0).flatten()).reshape(-1, PASSAGE)
-            projected = shared.value[rows].sum(1)
-            np.add.at(total, rows.ravel(), np.repeat(projected, PASSAGE, 0))
-        used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)],
-                                         ["feature", *(f"v{i}" for i in range(width))])
-
-    schema = "feature bigint, " + ", ".join(f"v{i} double" for i in range(width))
-    rows = passages.mapInArrow(product, schema).groupBy("feature").agg(*[F.sum(f"v{i}") for i in range(width)]).toPandas()
-    result = np.zeros((FEATURES, width))
-    result[rows["feature"].to_numpy(int)] = rows.drop(columns="feature").to_numpy()
-    return idf[:, None] * result
+            projected = np.repeat(shared.value[rows].sum(1), PASSAGE, 0)
+            for column in range(width):
+                total[:, column] += np.bincount(rows.ravel(), projected[:, column], FEATURES)
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
+
+    parts = passages.mapInArrow(product, "part binary").toLocalIterator()
+    return idf[:, None] * sum(np.frombuffer(part[0], np.float32).reshape(FEATURES, width).astype(float) for part in parts)
 
 
 def fit_projection(documents: DataFrame, text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ WANTED = "Head­line & more\nFirst boldword text, same block.\nSecond <b> paragr
 
 def test_article_without_its_surroundings():
     assert main_text(PLAIN, {}) == WANTED
-    assert main_text(PLAIN.replace("article>", "div>"), {}).startswith("Head")
+    assert main_text(PLAIN.replace("article>", "main>"), {}) == WANTED
 
 
 def test_odd_pages():
