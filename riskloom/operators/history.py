@@ -10,14 +10,13 @@ A plain window partitioned by entity puts each entity in one task; one
 marketplace seller holding a tenth of all orders would then be a single
 task at cluster scale. :func:`prior_totals` therefore works in two levels:
 
-1. rows are grouped into (entity, bucket) cells, where the bucket is a
-   monotone function of the ordering (the purchase day); a partial
-   aggregate gives each cell its row count and sums;
-2. a window over the small cell table turns those into offsets: the totals
-   of all earlier cells of the entity;
+1. rows are counted and summed per (entity, bucket), where the bucket is a
+   monotone function of the ordering (the purchase day);
+2. a window over that small table turns the sums into offsets, the totals of
+   all earlier buckets, and joins consecutive buckets into cells of about
+   ``CELL_ROWS`` rows. The same rule holds for every entity;
 3. the rows are joined to their cell's offsets and a window partitioned by
-   (entity, bucket) adds the totals of earlier rows in the same cell. The
-   join and this window share one hash partitioning.
+   (entity, cell) adds the totals of earlier rows in the same cell.
 
 Rows with a NULL entity never enter a window; their features are NULL.
 """
@@ -33,14 +32,13 @@ from riskloom.operators.joins import existence_flag, left_join_spread_nulls
 TS = "order_purchase_timestamp"
 # Bucket for rows without a purchase time: after every real day.
 NULL_TIME_BUCKET = "9999-12-31"
-# Width of a history cell for a hot entity. A day keeps even a merchant with
-# a tenth of all orders to a small share per window partition.
+# Width of the smallest history cell. A day keeps even a merchant with a
+# tenth of all orders to a small share per window partition.
 BUCKET_UNIT = "day"
-# An entity is hot above this many rows (and above a thousandth of all rows,
-# so at most a thousand entity ids are ever listed).
-HOT_ROWS = 100_000
-# Exact type for summing two-decimal amounts.
-MONEY = "decimal(18,2)"
+# Consecutive cells of an entity are ordered together up to about this many rows.
+CELL_ROWS = 100_000
+# Exact type for summing amounts, with room for fractions of a cent.
+MONEY = "decimal(28,10)"
 
 CUSTOMER_FEATURES = [
     "customer_previous_order_count",
@@ -72,30 +70,6 @@ def time_bucket(ts: str | Column = TS, unit: str = BUCKET_UNIT) -> Column:
     return F.coalesce(F.date_trunc(unit, t), F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz"))
 
 
-def hot_entities(df: DataFrame, entity: str, min_rows: int | None = None) -> list:
-    """Entity values holding more than max(min_rows, rows / 1000) rows (at most 1,000 values)."""
-    min_rows = HOT_ROWS if min_rows is None else min_rows
-    counts = df.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).collect()[0][0] or 0
-    limit = max(min_rows, total // 1000)
-    return [r[0] for r in counts.where(F.col("n") > limit).select(entity).collect()]
-
-
-def adaptive_bucket(df: DataFrame, entity: str, ts: str | Column = TS) -> Column:
-    """Day cells for hot entities; one cell (plus the no-time cell) for all others.
-
-    Either way the bucket is monotone in the chronological order, so
-    :func:`prior_totals` stays exact; only hot entities pay for many cells.
-    """
-    hot = hot_entities(df, entity)
-    t = F.col(ts) if isinstance(ts, str) else ts
-    coarse = F.when(t.isNull(), F.lit(NULL_TIME_BUCKET).cast("timestamp_ntz")).otherwise(
-        F.lit("0001-01-01").cast("timestamp_ntz"))
-    if not hot:
-        return coarse
-    return F.when(F.col(entity).isin(hot), time_bucket(ts)).otherwise(coarse)
-
-
 def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Column],
                  sums: dict[str, Column], last: tuple[str, Column] | None = None,
                  count_name: str = "__prior_rows") -> DataFrame:
@@ -103,6 +77,8 @@ def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Colu
 
     ``order_by`` is the within-entity order; ``bucket`` must be monotone in
     it (every row of an earlier bucket precedes every row of a later one).
+    Consecutive buckets of an entity are joined into cells of about
+    ``CELL_ROWS`` rows, and each cell is ordered in one task.
     Adds ``count_name`` (rows before this one) and one column per entry of
     ``sums`` (sum of that expression over earlier rows, 0 when none). With
     ``last = (name, expr)`` also adds ``name``: ``expr`` of the immediately
@@ -128,10 +104,15 @@ def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Colu
              for name in sums]
     if last is not None:
         offs.append(F.max("__cell_last").over(before).alias("__off_last"))
-    offsets = cells.select(entity, "__pt_bucket", *offs)
+    offsets = cells.select(entity, "__pt_bucket", *offs).withColumn(
+        "__pt_cell", F.floor(F.col("__off_rows") / CELL_ROWS))
+    # Every bucket of a cell starts from the totals before the cell's first bucket.
+    starts = Window.partitionBy(entity, "__pt_cell").orderBy("__pt_bucket")
+    offsets = offsets.select(entity, "__pt_bucket", "__pt_cell", *[
+        F.first(c).over(starts).alias(c) for c in offsets.columns if c.startswith("__off_")])
 
     joined = keyed.join(offsets, [entity, "__pt_bucket"], "inner")
-    w = Window.partitionBy(entity, "__pt_bucket").orderBy(*order_by)
+    w = Window.partitionBy(entity, "__pt_cell").orderBy(*order_by)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     out = joined.withColumn(count_name, (F.col("__off_rows") + F.row_number().over(w) - 1).cast("long"))
     for name in sums:
@@ -139,7 +120,7 @@ def prior_totals(df: DataFrame, entity: str, bucket: Column, order_by: list[Colu
                              + F.coalesce(F.sum(f"__x_{name}").over(earlier), F.lit(0)))
     if last is not None:
         out = out.withColumn(last[0], F.coalesce(F.lag("__last_src").over(w), F.col("__off_last")))
-    helper = ["__pt_bucket", "__off_rows", "__last_src", "__off_last"]
+    helper = ["__pt_bucket", "__pt_cell", "__off_rows", "__last_src", "__off_last"]
     helper += [f"__x_{n}" for n in sums] + [f"__off_{n}" for n in sums]
     out = out.drop(*helper)
 
@@ -171,7 +152,7 @@ def customer_history(orders: DataFrame, payments: DataFrame, keep: list[str] | N
     """
     base = order_values(orders, payments)
     ranked = prior_totals(
-        base, "customer_id", adaptive_bucket(orders, "customer_id"), chronological_order(),
+        base, "customer_id", time_bucket(), chronological_order(),
         sums={"__spend": F.col("order_value"), "__cancels": is_canceled("order_status"),
               "__late": is_delayed("delivery_delay_days"),
               "__delay": F.coalesce(F.col("delivery_delay_days"), F.lit(0.0))},
@@ -202,7 +183,7 @@ def merchant_history(orders: DataFrame, disputes: DataFrame, keep: list[str] | N
     variant that only counts disputes already open at purchase time.
     """
     flagged = existence_flag(orders, "order_id", disputes, "canonical_order_id", "__flagged")
-    ranked = prior_totals(flagged, "merchant_id", adaptive_bucket(orders, "merchant_id"), chronological_order(),
+    ranked = prior_totals(flagged, "merchant_id", time_bucket(), chronological_order(),
                           sums={"__disputed": F.col("__flagged")})
     n = F.col("__prior_rows")
     return ranked.select(
@@ -228,7 +209,7 @@ def point_in_time_merchant_history(orders: DataFrame, disputes: DataFrame) -> Da
     handful of shuffles with no per-merchant hot spot.
     """
     ranked = prior_totals(orders.where(F.col("merchant_id").isNotNull()), "merchant_id",
-                          adaptive_bucket(orders, "merchant_id"), chronological_order(), sums={},
+                          time_bucket(), chronological_order(), sums={},
                           count_name="__rank")
     first_open = (disputes.where(F.col("canonical_order_id").isNotNull())
                   .select("canonical_order_id", parse_event_time("dispute_opened_at").alias("__opened"))
@@ -251,7 +232,7 @@ def point_in_time_merchant_history(orders: DataFrame, disputes: DataFrame) -> Da
         F.when(late_open, F.lit(0.0)).otherwise(F.col("__rank") + 0.5).alias("__pos"),
         F.lit(1).alias("__w"), F.lit(False).alias("__is_row"))
     seq = rows.unionByName(events)
-    counted = prior_totals(seq, "merchant_id", adaptive_bucket(orders, "merchant_id", F.col("__t")),
+    counted = prior_totals(seq, "merchant_id", time_bucket("__t"),
                            [F.asc_nulls_last("__t"), F.asc("__phase"), F.asc("__pos")],
                            sums={"__known": F.col("__w")}, count_name="__seq_rows")
     n = F.col("__rank")

@@ -19,7 +19,8 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, rig
     """``left LEFT JOIN right ON left.left_key = right.right_key``, NULL keys spread.
 
     ``salt`` is a long-valued expression over left columns used in place of
-    a NULL key; it defaults to a hash of all left columns. The result keeps
+    a NULL key; it defaults to a hash of the first left column that is not the
+    key, so the scan reads no column for it but an id. The result keeps
     every left column followed by every right column; the names must not
     clash (apart from the keys, which are both kept).
     """
@@ -27,7 +28,7 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, rig
     if clash:
         raise ValueError(f"column names on both sides: {sorted(clash)}")
     if salt is None:
-        salt = F.xxhash64(*[F.col(c) for c in left.columns])
+        salt = F.xxhash64(F.col(next((c for c in left.columns if c != left_key), left_key)))
     spread = "__join_key"
     key_type = dict(left.dtypes)[left_key]
     if key_type == "string":

@@ -92,7 +92,7 @@ def order_payment_value(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     per_order = (payments.where(F.col("canonical_order_id").isNotNull())
                  .groupBy("canonical_order_id")
-                 .agg(F.sum(F.col("payment_value").cast("decimal(18,2)")).cast("double")
+                 .agg(F.sum(F.col("payment_value").cast("decimal(28,10)")).cast("double")
                       .alias("__paid")))
     ids = orders.select("order_id").distinct()
     return (ids.join(per_order, ids["order_id"] == per_order["canonical_order_id"], "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from riskloom.sources.tables import RawTables, read_raw_tables
@@ -31,3 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path for a named output below the shared folder."""
     return "/".join([shared_dir(spark), "riskloom", *parts])
+
+
+def source_name(base_dir: str) -> str:
+    """A short name for an input folder, so that results of different inputs do not share a path."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import diagnostics, labels
-from riskloom.plans.common import load, work_path
+from riskloom.plans.common import load, source_name, work_path
 from riskloom.sources.stages import read_stage, write_stage
 from riskloom.sources.tables import DISPUTES, ORDERS, PAYMENTS
 
@@ -110,7 +110,7 @@ def build_labelled_table(spark: SparkSession, base_dir: str, out_path: str) -> t
 
 def labelled_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled table, written to the shared folder and read back."""
-    stored, _ = build_labelled_table(spark, base_dir, work_path(spark, "labelled_payments"))
+    stored, _ = build_labelled_table(spark, base_dir, work_path(spark, "labelled_payments", source_name(base_dir)))
     return stored
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import exact_medians
 from riskloom.operators import bootstrap, decisions, features, history, metrics, models, split
-from riskloom.plans.common import load, work_path
+from riskloom.plans.common import load, source_name, work_path
 from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL, LABELLED_PAYMENTS_SQL, labelled_table
 from riskloom.sources.stages import read_audit_trail, read_stage, write_audit_trail, write_stage
 
@@ -362,8 +362,8 @@ def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_
 
 
 def _run(spark: SparkSession, base_dir: str) -> RiskModelRun:
-    return train_risk_model(spark, base_dir, work_path(spark, "models", "risk_model"),
-                            work_path(spark, "decision_audit_trail"))
+    return train_risk_model(spark, base_dir, work_path(spark, "models", "risk_model", source_name(base_dir)),
+                            work_path(spark, "decision_audit_trail", source_name(base_dir)))
 
 
 def risk_model_training(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,6 +75,10 @@ NAN_IS_MISSING = {"payment_value", "delivery_delay_days", "purchase_to_delivery_
                   "payment_total", "dispute_amount"}
 
 
+# Text is read as this type on its way to bigint.
+WHOLE = "decimal(38,6)"
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The three raw feeds, typed and NaN-normalised but otherwise as landed."""
@@ -90,10 +94,10 @@ def _typed(col_name: str, source_type: T.DataType, target: T.DataType, strict: b
         out = c
     elif strict:
         # ANSI casts fail the job on an unreadable value instead of giving NULL.
-        out = c.cast("double").cast(target) if isinstance(target, T.LongType) else c.cast(target)
+        out = c.cast(WHOLE).cast(target) if isinstance(target, T.LongType) else c.cast(target)
     elif isinstance(target, T.LongType) and isinstance(source_type, T.StringType):
-        # "3.0" cast straight to bigint is NULL; go through double.
-        out = c.try_cast("double").try_cast("bigint")
+        # "3.0" cast straight to bigint is NULL; a decimal keeps every digit of a long id.
+        out = c.try_cast(WHOLE).try_cast("bigint")
     else:
         out = c.try_cast(target)
     if col_name in NAN_IS_MISSING:
@@ -121,13 +125,13 @@ def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet",
-               multiline_csv: bool = False, strict: bool = False) -> DataFrame:
+               multiline_csv: bool = True, strict: bool = False) -> DataFrame:
     """Read one raw feed from ``base_dir`` and conform its types.
 
     ``fmt`` is ``parquet`` (the default) or ``csv``. CSV is read as text and
     cast by column name, because an explicit CSV schema binds by position.
     ``multiline_csv`` allows quoted newlines in free text at the cost of
-    reading each file in one task. ``strict`` makes an unreadable number or
+    reading each file in one task; turn it off only for feeds without them. ``strict`` makes an unreadable number or
     time fail the job rather than load as NULL.
     """
     path = table_path(base_dir, table, fmt)
@@ -146,12 +150,13 @@ def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parqu
     return conform(raw, table, strict)
 
 
-def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawTables:
+def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet",
+                    multiline_csv: bool = True) -> RawTables:
     """Read payments, shop_orders and disputes from one folder."""
     return RawTables(
-        payments=read_table(spark, base_dir, PAYMENTS, fmt),
-        orders=read_table(spark, base_dir, ORDERS, fmt),
-        disputes=read_table(spark, base_dir, DISPUTES, fmt),
+        payments=read_table(spark, base_dir, PAYMENTS, fmt, multiline_csv),
+        orders=read_table(spark, base_dir, ORDERS, fmt, multiline_csv),
+        disputes=read_table(spark, base_dir, DISPUTES, fmt, multiline_csv),
     )
 
 

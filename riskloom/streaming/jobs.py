@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,9 +119,9 @@ def start_dispute_flags(stream: DataFrame, payments: DataFrame, changes: str, ch
 def dispute_flag_table(spark: SparkSession, payments: DataFrame, changes: str) -> DataFrame:
     """One row per distinct payment id: is_disputed and dispute_count, from the changelog."""
     ids = payments.select("transaction_id").distinct()
-    try:
+    if _read(spark, changes) is not None:
         current = current_from_changelog(spark, changes, ["transaction_id"])
-    except Exception:  # no batch written yet: nothing is disputed
+    else:
         current = spark.createDataFrame([], "transaction_id string, dispute_count long")
     out = ids.join(current, "transaction_id", "left")
     return out.select("transaction_id",
@@ -169,11 +170,13 @@ def _bucket(col: str, buckets: int) -> F.Column:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None while nothing was written there."""
+    """A stored table, or None while nothing was written there; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # the folder holds no file yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buckets: int = 64
@@ -218,11 +221,9 @@ def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buc
 
         # Disputes of this batch plus those still waiting from earlier batches.
         waiting = dis
-        pending = _read(spark, f"{store}/pending")
+        pending = _read(spark, f"{store}/pending/batch={batch_id - 1}")
         if pending is not None:
-            last = pending.where(F.col("batch") < batch_id).agg(F.max("batch")).collect()[0][0]
-            if last is not None:
-                waiting = waiting.unionByName(pending.where(F.col("batch") == last).drop("batch"))
+            waiting = waiting.unionByName(pending)
         waiting = waiting.withColumn("bucket", _bucket("transaction_id", buckets))
         touched_buckets = [r[0] for r in waiting.select("bucket").distinct().collect()]
         index = _read(spark, f"{store}/index")
@@ -236,8 +237,9 @@ def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buc
         (located.where(F.col("month").isNotNull()).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").options(**dynamic).partitionBy("month", "batch")
          .parquet(f"{store}/disputes"))
-        (located.where(F.col("month").isNull()).drop("month").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").options(**dynamic).partitionBy("batch").parquet(f"{store}/pending"))
+        # Written even when empty: the next batch must not find an older version.
+        (located.where(F.col("month").isNull()).drop("month")
+         .write.mode("overwrite").parquet(f"{store}/pending/batch={batch_id}"))
 
         months = [r[0] for r in po.select("month")
                   .union(located.where(F.col("month").isNotNull()).select("month")).distinct().collect()]

@@ -59,8 +59,7 @@ def test_matches_sql(spark, name, folder):
 @pytest.mark.parametrize("name", ["customer_history", "merchant_history", "point_in_time_merchant_history"])
 def test_history_with_hot_entities_matches_sql(spark, monkeypatch, name):
     # A tiny threshold marks most entities hot, so their rows go through day cells.
-    monkeypatch.setattr(hist.history, "HOT_ROWS", 20)
+    monkeypatch.setattr(hist.history, "CELL_ROWS", 20)
     fn, sql = CASES[name]
     base = os.path.join(data_root(), "sf0.01")
-    assert hist.history.hot_entities(hist.load(spark, base).orders, "merchant_id")
     assert_same(fn(spark, base), sql, base)
