@@ -51,9 +51,10 @@ class CategoryModel:
 
 def _choose_cues(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The cues whose presence tells most about the label, by signed log-likelihood ratio."""
-    cues, flat = np.unique(np.concatenate(texts), return_inverse=True)
-    weight = np.repeat(labels, [len(t) for t in texts])
-    yes, both = np.bincount(flat, weight, len(cues)), np.bincount(flat, minlength=len(cues))
+    cues, both = np.unique(np.concatenate(texts), return_counts=True)
+    marked, counts = np.unique(np.concatenate([t for t, label in zip(texts, labels) if label]), return_counts=True)
+    yes = np.zeros(len(cues))
+    yes[np.searchsorted(cues, marked)] = counts
     total, share = len(labels), labels.mean()
     inside = (yes + 0.5 * share) / (both + 0.5)
     gain = both * (inside * np.log(inside / share) + (1 - inside) * np.log((1 - inside + 1e-9) / (1 - share)))
