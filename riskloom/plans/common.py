@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.stages import write_stage
 from riskloom.sources.tables import RawTables, read_raw_tables
 
 
@@ -38,3 +39,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def source_name(base_dir: str) -> str:
     """A short name for an input folder, so that results of different inputs do not share a path."""
     return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def report_path(spark: SparkSession, base_dir: str, job: str, report: str) -> str:
+    """Where a job leaves a report that goes with its result."""
+    return work_path(spark, "reports", source_name(base_dir), job, report)
+
+
+def store_report(df: DataFrame, base_dir: str, job: str, report: str) -> None:
+    """Write a small report of ``job``, replacing that of an earlier run."""
+    write_stage(df.coalesce(1), report_path(df.sparkSession, base_dir, job, report))
