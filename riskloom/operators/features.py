@@ -141,35 +141,54 @@ class FeatureState:
     features: list[str] = field(default_factory=list)
 
 
-def derived_columns(state: FeatureState) -> list[Column]:
-    """Amount bucket, total-to-value ratio, lateness flag and purchase calendar parts."""
-    return [
-        bucket_expr("payment_value", state.amount_median, state.edge_low, state.edge_high)
-        .alias(BUCKET_COLUMN),
-        total_to_value_ratio("payment_total", "payment_value").alias("total_to_value_ratio"),
-        is_delayed("delivery_delay_days").alias("is_delayed"),
-        purchase_hour("order_purchase_timestamp").alias("purchase_hour"),
-        purchase_dow("order_purchase_timestamp").alias("purchase_dow"),
+def derived_columns(state: FeatureState, present: list[str]) -> list[Column]:
+    """Amount bucket, total-to-value ratio, lateness flag and purchase calendar parts.
+
+    A column whose inputs are not all ``present`` is left out.
+    """
+    bucket = bucket_expr("payment_value", state.amount_median, state.edge_low, state.edge_high)
+    derived = [
+        (["payment_value"], BUCKET_COLUMN, lambda: bucket),
+        (["payment_total", "payment_value"], "total_to_value_ratio",
+         lambda: total_to_value_ratio("payment_total", "payment_value")),
+        (["delivery_delay_days"], "is_delayed", lambda: is_delayed("delivery_delay_days")),
+        (["order_purchase_timestamp"], "purchase_hour", lambda: purchase_hour("order_purchase_timestamp")),
+        (["order_purchase_timestamp"], "purchase_dow", lambda: purchase_dow("order_purchase_timestamp")),
     ]
+    return [make().alias(name) for inputs, name, make in derived if set(inputs) <= set(present)]
 
 
 def with_derived(labelled: DataFrame, state: FeatureState) -> DataFrame:
-    return labelled.select("*", *derived_columns(state))
+    return labelled.select("*", *derived_columns(state, labelled.columns))
 
 
 def fit_feature_state(labelled: DataFrame) -> FeatureState:
     """Fit bucket edges and level vocabularies on the labelled table."""
-    med, e1, e2 = tertile_edges(labelled)
+    med, e1, e2 = tertile_edges(labelled) if "payment_value" in labelled.columns else (None, None, None)
     state = FeatureState(amount_median=med, edge_low=e1, edge_high=e2)
-    state.vocabulary = level_vocabulary(with_derived(labelled, state), CATEGORICALS + [BUCKET_COLUMN])
+    derived = with_derived(labelled, state)
+    state.vocabulary = level_vocabulary(derived, encoded_columns(derived))
     return state
 
 
+def encoded_columns(derived: DataFrame) -> list[str]:
+    """The categorical columns that ``derived`` has."""
+    return [c for c in [*CATEGORICALS, BUCKET_COLUMN] if c in derived.columns]
+
+
+def named_dummies(derived: DataFrame) -> DataFrame:
+    """``derived`` with ``dummies``, each row's true dummy names, in place of its categorical columns."""
+    encoded = encoded_columns(derived)
+    names = [F.concat(F.lit(f"{c}_"), F.coalesce(F.col(c).cast("string"), F.lit("nan"))) for c in encoded]
+    return derived.select(*[F.col(quote(c)) for c in derived.columns if c not in encoded],
+                          (F.array(*names) if names else F.array().cast("array<string>")).alias("dummies"))
+
+
 def feature_table(labelled: DataFrame, state: FeatureState) -> DataFrame:
     """Labelled rows with derived columns; categoricals replaced by their dummies."""
     derived = with_derived(labelled, state)
     encoded = [c for c in state.vocabulary]
-    keep = [F.col(c) for c in derived.columns if c not in encoded]
+    keep = [F.col(quote(c)) for c in derived.columns if c not in encoded]
     return derived.select(*keep, *one_hot_columns(state.vocabulary))
 
 

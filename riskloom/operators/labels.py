@@ -23,6 +23,7 @@ from riskloom.operators.joins import existence_flag, left_join_spread_nulls
 from riskloom.sources.tables import order_columns, payments_columns
 
 DISPUTE_ATTRIBUTES = ["dispute_type", "dispute_reason", "dispute_amount", "dispute_status"]
+_DISPUTE_NAMES = {"dispute_id", "is_disputed", *DISPUTE_ATTRIBUTES}
 
 
 def dispute_labels(disputes: DataFrame) -> DataFrame:
@@ -31,20 +32,27 @@ def dispute_labels(disputes: DataFrame) -> DataFrame:
                            F.lit(1).cast("int").alias("is_disputed"))
 
 
-def payments_with_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Left-join each payment to its order rows; orphans keep NULL order columns."""
-    p = payments.select(*payments_columns(payments))
-    o = orders.select(*order_columns(orders))
+def payments_with_orders(payments: DataFrame, orders: DataFrame, extras: bool = False) -> DataFrame:
+    """Left-join each payment to its order rows; orphans keep NULL order columns.
+
+    ``extras`` keeps columns that the feeds carry beyond the declared ones; where
+    both feeds or the disputes use a name, the payment's column or the dispute's stays.
+    """
+    more = [c for c in payments.columns if c not in payments_columns(payments) and c not in _DISPUTE_NAMES] if extras else []
+    p = payments.select(*payments_columns(payments), *more)
+    more = [c for c in orders.columns if c not in order_columns(orders) and c not in p.columns
+            and c not in _DISPUTE_NAMES] if extras else []
+    o = orders.select(*order_columns(orders), *more)
     return left_join_spread_nulls(p, o, "canonical_order_id", "order_id")
 
 
-def label_payments(payments: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
+def label_payments(payments: DataFrame, orders: DataFrame, disputes: DataFrame, extras: bool = False) -> DataFrame:
     """The labelled table: payments, their orders and their disputes.
 
     One row per payment row × matching order row × matching dispute row;
     ``is_disputed`` is 1 where a dispute matched and 0 otherwise.
     """
-    po = payments_with_orders(payments, orders)
+    po = payments_with_orders(payments, orders, extras)
     dl = dispute_labels(disputes).withColumnRenamed("transaction_id", "__dispute_txn")
     joined = left_join_spread_nulls(po, dl, "transaction_id", "__dispute_txn")
     return (joined.drop("__dispute_txn")

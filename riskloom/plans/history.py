@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import describe, history, labels
-from riskloom.plans.common import load, source_name, work_path
+from riskloom.plans.common import load, source_name, store_report, work_path
 from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL, LABELLED_PAYMENTS_SQL
 from riskloom.plans.timing import OPENED_SQL
 from riskloom.sources.stages import read_stage, write_stage
@@ -136,12 +136,14 @@ def build_merchant_history(spark: SparkSession, base_dir: str, out_path: str) ->
 
 
 def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    stored, _ = build_customer_history(spark, base_dir, work_path(spark, "customer_history", source_name(base_dir)))
+    stored, summary = build_customer_history(spark, base_dir, work_path(spark, "customer_history", source_name(base_dir)))
+    store_report(summary, base_dir, "customer_history", "summary")
     return stored
 
 
 def merchant_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    stored, _ = build_merchant_history(spark, base_dir, work_path(spark, "merchant_history", source_name(base_dir)))
+    stored, cold = build_merchant_history(spark, base_dir, work_path(spark, "merchant_history", source_name(base_dir)))
+    store_report(cold, base_dir, "merchant_history", "cold_start")
     return stored
 
 

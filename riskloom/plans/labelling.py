@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import diagnostics, labels
-from riskloom.plans.common import load, source_name, work_path
+from riskloom.plans.common import load, source_name, store_report, work_path
 from riskloom.sources.stages import read_stage, write_stage
-from riskloom.sources.tables import DISPUTES, ORDERS, PAYMENTS
+from riskloom.sources.tables import DISPUTES, ORDER_COLUMNS, ORDERS, PAYMENT_COLUMNS, PAYMENTS
 
 # A NaN amount means missing, as does NULL.
 CLEAN_PAYMENTS_SQL = """
@@ -109,8 +109,9 @@ def build_labelled_table(spark: SparkSession, base_dir: str, out_path: str) -> t
 
 
 def labelled_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled table, written to the shared folder and read back."""
-    stored, _ = build_labelled_table(spark, base_dir, work_path(spark, "labelled_payments", source_name(base_dir)))
+    """Labelled table, written to the shared folder and read back, with its coverage report beside it."""
+    stored, coverage = build_labelled_table(spark, base_dir, work_path(spark, "labelled_payments", source_name(base_dir)))
+    store_report(coverage, base_dir, "labelled_payments", "coverage")
     return stored
 
 
@@ -164,10 +165,5 @@ def disputed_order_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labelled_columns() -> list[str]:
     """Column order of the labelled table."""
-    from riskloom.sources.tables import ORDER_COLUMNS, PAYMENT_COLUMNS
     return ([c for c, _ in PAYMENT_COLUMNS] + [c for c, _ in ORDER_COLUMNS]
             + ["dispute_id", *labels.DISPUTE_ATTRIBUTES, "is_disputed"])
-
-
-def select_labelled(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in labelled_columns()])

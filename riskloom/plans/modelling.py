@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import exact_medians
 from riskloom.operators import bootstrap, decisions, features, history, metrics, models, split
-from riskloom.plans.common import load, source_name, work_path
+from riskloom.plans.common import load, source_name, store_report, work_path
 from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL, LABELLED_PAYMENTS_SQL, labelled_table
-from riskloom.sources.stages import read_audit_trail, read_stage, write_audit_trail, write_stage
+from riskloom.sources.stages import checkpoint, read_audit_trail, read_stage, remove_stage, write_audit_trail, write_stage
 
 WEIGHT = "__weight"
 LABEL = "is_disputed"
 KEYS = ["transaction_id", "dispute_id"]
-FEATURE_PREFIX = "feature:"
 
 
 def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -77,14 +76,39 @@ class Prepared:
     state: features.FeatureState
 
 
-def prepare(spark: SparkSession, base_dir: str, name: str = "labelled_split") -> Prepared:
-    """Labelled table with ``is_test`` and class weights, plus bucket edges and vocabularies."""
-    labelled = _materialise(spark, labelled_table(spark, base_dir), "labelled")
-    state = features.fit_feature_state(labelled)
-    marked = split.stratified_split(labelled)
-    weights = split.balanced_weights(marked)
-    marked = marked.withColumn(WEIGHT, split.weight_column(weights))
-    return Prepared(_materialise(spark, marked, name), state)
+def _prepared(spark: SparkSession, table: DataFrame, fit_state) -> Prepared:
+    """Write ``table`` once, fit its state, then mark its test rows and weigh its classes."""
+    path = work_path(spark, "stages", uuid.uuid4().hex)
+    write_stage(table, path)
+    table = read_stage(spark, path)
+    state = fit_state(table)
+    marked = split.stratified_split(table)
+    marked = marked.withColumn(WEIGHT, split.weight_column(split.balanced_weights(marked)))
+    rows = _materialise(spark, marked, "split")
+    remove_stage(spark, path)
+    return Prepared(rows, state)
+
+
+def prepare(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> Prepared:
+    """Labelled table with ``is_test`` and class weights, plus bucket edges and vocabularies.
+
+    With ``columns`` only these and the keys are written, and only the
+    vocabularies of the categorical ones are fitted.
+    """
+    labelled = labelled_table(spark, base_dir)
+    if columns is None:
+        return _prepared(spark, labelled, features.fit_feature_state)
+    return _prepared(spark, labelled.select(*KEYS, LABEL, *columns), _vocabulary_state)
+
+
+def _vocabulary_state(table: DataFrame) -> features.FeatureState:
+    encoded = features.encoded_columns(table)
+    return features.FeatureState(vocabulary=features.level_vocabulary(table, encoded) if encoded else {})
+
+
+def _split_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled rows' keys and labels: all that a split needs, joined once."""
+    return checkpoint(labelled_table(spark, base_dir).select(*KEYS, LABEL))
 
 
 def one_hot_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,7 +153,7 @@ def comparison_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stratified_split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    marked = split.stratified_split(labelled_table(spark, base_dir))
+    marked = split.stratified_split(_split_keys(spark, base_dir))
     return split.split_counts(marked).select(F.col(LABEL).cast("int").alias(LABEL), "rows", "test_rows",
                                              "train_rows")
 
@@ -139,7 +163,7 @@ def order_grouped_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    marked = split.stratified_split(labelled_table(spark, base_dir))
+    marked = split.stratified_split(_split_keys(spark, base_dir))
     counts = marked.where(F.col("is_test") == 0).groupBy(LABEL).agg(F.count(F.lit(1)).alias("train_rows"))
     # Two rows, one per class: the total over them is a window over a tiny frame.
     total = F.sum("train_rows").over(Window.partitionBy())
@@ -148,7 +172,7 @@ def balanced_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_standardization(spark: SparkSession, base_dir: str) -> DataFrame:
-    prep = prepare(spark, base_dir)
+    prep = prepare(spark, base_dir, features.CURRENT_NUMERIC)
     med = exact_medians(prep.rows, features.CURRENT_NUMERIC)
     filled = features.impute(prep.rows, med, [*KEYS, LABEL, "is_test", WEIGHT])
     stats = features.standardization(filled.where(F.col("is_test") == 0), features.CURRENT_NUMERIC)
@@ -193,7 +217,7 @@ def _fit_scores(train: DataFrame, test: DataFrame, columns: list[str], learner,
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced L2 logistic fit on the six unscaled numeric features; coefficients and intercept."""
-    prep = prepare(spark, base_dir)
+    prep = prepare(spark, base_dir, features.CURRENT_NUMERIC)
     filled, _ = _imputed(prep.rows, features.CURRENT_NUMERIC, SPLIT_KEEP)
     train = filled.where(F.col("is_test") == 0)
     n_train = train.count()
@@ -221,7 +245,7 @@ def _scaled_logistic(filled: DataFrame, columns: list[str], max_iter: int = 2000
 
 def scaled_logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out scores of the standardised balanced logistic model on current features (A)."""
-    prep = prepare(spark, base_dir)
+    prep = prepare(spark, base_dir, features.CURRENT_NUMERIC + features.CATEGORICALS)
     frame, _, cols = feature_frame(prep.rows, _current_exprs(prep.state.vocabulary), SPLIT_KEEP)
     filled, _ = _imputed(frame, cols, SPLIT_KEEP)
     return _scaled_logistic(filled, cols).select(*KEYS, "risk_score", F.col(LABEL).cast("int"))
@@ -233,12 +257,9 @@ def prepare_enriched(spark: SparkSession, base_dir: str) -> Prepared:
     labelled = labelled_table(spark, base_dir)
     enriched = history.attach_history(labelled, history.customer_history(raw.orders, raw.payments),
                                       history.merchant_history(raw.orders, raw.disputes))
-    enriched = _materialise(spark, enriched, "enriched")
-    state = features.FeatureState(vocabulary=features.level_vocabulary(enriched, features.CATEGORICALS))
-    marked = split.stratified_split(enriched)
-    weights = split.balanced_weights(marked)
-    marked = marked.withColumn(WEIGHT, split.weight_column(weights))
-    return Prepared(_materialise(spark, marked, "enriched_split"), state)
+    enriched = enriched.select(*KEYS, LABEL, *features.CURRENT_NUMERIC, *features.CATEGORICALS,
+                               *history.CUSTOMER_FEATURES, *history.MERCHANT_FEATURES)
+    return _prepared(spark, enriched, _vocabulary_state)
 
 
 def _set_exprs(vocab: dict[str, list[str]], name: str) -> list[tuple[str, F.Column]]:
@@ -294,7 +315,9 @@ def compare_models(spark: SparkSession, base_dir: str, trees: int = 300, replica
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, _ = compare_models(spark, base_dir)
+    """ROC-AUC of the six models; the bootstrap interval of the forest's is stored beside them."""
+    table, interval = compare_models(spark, base_dir)
+    store_report(interval, base_dir, "model_comparison", "forest_interval")
     return table
 
 
@@ -367,7 +390,11 @@ def _run(spark: SparkSession, base_dir: str) -> RiskModelRun:
 
 
 def risk_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).decisions
+    """Decisions on the held-out rows; the model's reports are stored beside them."""
+    run = _run(spark, base_dir)
+    for name, report in risk_model_report(run, spark).items():
+        store_report(report, base_dir, "risk_model_training", name)
+    return run.decisions
 
 
 def risk_model_report(run: RiskModelRun, spark: SparkSession) -> dict[str, DataFrame]:
@@ -438,7 +465,7 @@ SELECT transaction_id, payment_value,
          AS amount_bucket, e1 AS edge_low, e2 AS edge_high
 FROM f, e"""
 
-_BUCKETED_SQL = f"""
+BUCKETED_SQL = f"""
 WITH l AS ({LABELLED_PAYMENTS_SQL}),
 m AS (SELECT quantile_cont(payment_value, 0.5) AS mv FROM l),
 f AS (SELECT l.*, coalesce(payment_value, mv) AS filled FROM l, m),
@@ -448,7 +475,7 @@ SELECT f.*, CASE WHEN filled <= e1 THEN 'low' WHEN filled <= e2 THEN 'medium'
 FROM f, e"""
 
 ONE_HOT_VOCABULARY_SQL = f"""
-WITH b AS ({_BUCKETED_SQL}),
+WITH b AS ({BUCKETED_SQL}),
 u AS (""" + " UNION ALL ".join(
     f"SELECT '{c}' AS source_column, CAST({c} AS VARCHAR) AS level FROM b"
     for c in features.CATEGORICALS + [features.BUCKET_COLUMN]) + """),
@@ -539,11 +566,30 @@ def model_classification_report(spark: SparkSession, base_dir: str) -> DataFrame
     return risk_model_report(_run(spark, base_dir), spark)["classification_report"]
 
 
-def forest_bootstrap_auc_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out rows of the trained risk model by outcome and by prediction at probability one half."""
+    return risk_model_report(_run(spark, base_dir), spark)["confusion_matrix"]
+
+
+def model_case_details(spark: SparkSession, base_dir: str, case_id: str | None = None) -> DataFrame:
+    """All that the trained model knew about one case, one row per feature.
+
+    By default the case is the smallest transaction id of the audit trail.
+    """
+    run = _run(spark, base_dir)
+    trail = read_audit_trail(spark, run.audit_path, [*KEYS, "risk_score", "decision", "actual_disputed", "features"])
+    if case_id is None:
+        case_id = trail.agg(F.min("transaction_id")).first()[0]
+    return trail.where(F.col("transaction_id") == F.lit(case_id)).select(
+        *KEYS, "risk_score", "decision", "actual_disputed", F.explode("features").alias("feature", "number")
+    ).withColumn("value", F.col("number").cast("string")).drop("number")
+
+
+def forest_bootstrap_auc_interval(spark: SparkSession, base_dir: str, trees: int = 300) -> DataFrame:
     """Bootstrap interval of the comparison forest's held-out ROC-AUC."""
     prep = prepare_enriched(spark, base_dir)
     frame, _, cols = feature_frame(prep.rows, _set_exprs(prep.state.vocabulary, "F"), SPLIT_KEEP)
     filled, med = _imputed(frame, cols, SPLIT_KEEP)
     cols = [c for c in cols if med.get(c) is not None]
-    scores = _materialise(spark, _forest_scores(filled, cols, 300), "forest_scores")
+    scores = _materialise(spark, _forest_scores(filled, cols, trees), "forest_scores")
     return bootstrap.bootstrap_auc(scores, "risk_score", LABEL, replicates=1000)

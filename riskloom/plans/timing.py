@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import purchase_dow, purchase_hour, purchase_year
 from riskloom.operators import timing
-from riskloom.plans.common import load
+from riskloom.plans.common import load, store_report
 
 # Lenient reading of the opening text: two layouts, valid calendar times only.
 OPENED_SQL = """CASE WHEN regexp_full_match(dispute_opened_at,
@@ -72,7 +72,10 @@ def dispute_opened_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dispute_timing_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return timing.dispute_timing(_gaps(spark, base_dir))
+    """Counts of disputes before and after delivery; the summary of both day gaps is stored beside them."""
+    counts, summary = dispute_timing_full_report(spark, base_dir)
+    store_report(summary, base_dir, "dispute_timing_report", "gap_summary")
+    return counts
 
 
 def disputes_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:

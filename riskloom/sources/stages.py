@@ -37,6 +37,12 @@ def read_stage(spark: SparkSession, path: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a temporary stage. Pass only a path that the caller made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_audit_trail(df: DataFrame, path: str) -> None:
     """Save the decision log partitioned by ``decision``, replacing the previous one."""
     write_stage(df, path, partition_by=["decision"])
