@@ -22,14 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                                F.least("node", "root").alias("root")).distinct())
     before = _digest(stars)
     while before[0]:
-        both = stars.unionAll(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        lowest = both.groupBy("node").agg(F.min("root").alias("low"))
-        raised = (both.where("root > node").join(lowest, "node")
-                  .select(F.col("root").alias("node"), F.least("node", "low").alias("root")))
-        lowest = raised.groupBy("node").agg(F.min("root").alias("low"))
-        lowered = (raised.join(lowest, "node").where("root > low")
+        raised = _with_lowest(stars, stars, "root").select("node", F.coalesce("low", "root").alias("root"))
+        lowered = (_with_lowest(raised, raised, "node").where("root > low")
                    .select(F.col("root").alias("node"), F.col("low").alias("root")))
-        stars = checkpoint(lowered.unionAll(lowest.select("node", F.col("low").alias("root"))).distinct())
+        stars = checkpoint(lowered.unionAll(raised.groupBy("node").agg(F.min("root").alias("root"))).distinct())
         after = _digest(stars)
         if after == before:
             break
@@ -37,5 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars
 
 
+def _with_lowest(rows: DataFrame, links: DataFrame, column: str) -> DataFrame:
+    """``rows`` with ``low``, the smallest root that ``links`` gives the node in ``column``.
+
+    A node may have a third of all links. Keys that are expressions make Spark
+    shuffle both sides for the join itself, and only then can adaptive execution
+    split such a node's rows over several tasks.
+    """
+    lowest = links.groupBy("node").agg(F.min("root").alias("low")).select((-F.col("node")).alias("__key"), "low")
+    return rows.join(lowest, -F.col(column) == F.col("__key"), "left").drop("__key")
+
+
 def _digest(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
