@@ -122,7 +122,7 @@ def fit_projection(documents: DataFrame, text_column: str = "text") -> tuple[np.
 
 @dataclass
 class BenchmarkBlock:
-    """Some items as words, the projections of all their passages, and their hashed vocabulary."""
+    """Some items as words, the projections of all their passages, and how often each item has each word."""
 
     ids: list
     words: list[np.ndarray]
@@ -131,6 +131,8 @@ class BenchmarkBlock:
     owner: np.ndarray
     place: np.ndarray
     vocabulary: np.ndarray
+    known: np.ndarray
+    uses: np.ndarray
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -149,8 +151,12 @@ def prepare_items(rows: list, projection: np.ndarray) -> BenchmarkBlock:
             place.append(start)
     vocabulary = np.zeros(1 << VOCABULARY_BITS, bool)
     vocabulary[_slots(np.concatenate(words))] = True
+    known, word = np.unique(np.concatenate(words), return_inverse=True)
+    lengths = [len(own) for own in words]
+    uses = np.zeros((len(known) + 1, len(words)), np.min_scalar_type(max(lengths)))  # the last row is for all other words
+    np.add.at(uses, (word, np.repeat(np.arange(len(words)), lengths)), 1)
     return BenchmarkBlock([r[0] for r in rows], words, answers, _unit(np.array(vectors)), np.array(owner),
-                          np.array(place), vocabulary)
+                          np.array(place), vocabulary, known, uses)
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -239,24 +245,42 @@ def _leaks_in(words: np.ndarray, ends: np.ndarray, items: BenchmarkBlock, table:
     shared = np.r_[0, np.cumsum(idf[features] * items.vocabulary[_slots(words)], dtype=np.float64)]
     known = shared[tails] - shared[heads] >= SHARED_WEIGHT * (weight[tails] - weight[heads])
     owner, heads, tails = owner[known], heads[known], tails[known]
-    best: dict[tuple[int, int], list] = {}
+    pairs, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     padded = np.r_[features, np.full(PASSAGE, FEATURES)]
     for at in range(0, len(owner), ROWS_A_PRODUCT):
         places = heads[at:at + ROWS_A_PRODUCT, None] + np.arange(PASSAGE)
         chosen = np.where(places < tails[at:at + ROWS_A_PRODUCT, None], padded[places], FEATURES)
-        cosines = _unit(table[chosen].sum(1)) @ items.vectors.T
-        passage, near = np.nonzero(cosines >= COSINE)
-        pairs = owner[at + passage] * len(items.words) + items.owner[near]
-        order = np.lexsort((-cosines[passage, near], pairs))
-        first = order[np.r_[True, np.diff(pairs[order]) > 0]] if len(order) else order
-        for p, v in zip((passage[first] + at).tolist(), near[first].tolist()):
-            best.setdefault((int(owner[p]), int(items.owner[v])), []).append(heads[p] - items.place[v])
-    for (text, item), places in best.items():
-        wanted, answer = items.words[item], items.answers[item]
-        slack = STEP + len(wanted) // 4
-        for start in places:
-            around = words[max(start - slack, ends[text]):min(start + len(wanted) + slack, ends[text + 1])]
+        passage, near = np.nonzero(_unit(table[chosen].sum(1)) @ items.vectors.T >= COSINE)
+        pairs.append(owner[at + passage] * len(items.words) + items.owner[near])
+        starts.append(heads[at + passage] - items.place[near])
+    # A document may quote a part of an item and hold all of it elsewhere, so every start counts.
+    longest = max(map(len, items.words))
+    keys = np.unique(np.concatenate(pairs) * (len(words) + longest) + np.concatenate(starts) + longest)
+    pairs, starts = np.divmod(keys, len(words) + longest)
+    texts, chosen = np.divmod(pairs, len(items.words))
+    lengths = np.array([len(own) for own in items.words])[chosen]
+    slack = STEP + lengths // 4
+    heads = np.maximum(starts - longest - slack, ends[texts])
+    tails = np.minimum(starts - longest + lengths + slack, ends[texts + 1])
+    slots = np.searchsorted(items.known, words)
+    slots[items.known[np.minimum(slots, len(items.known) - 1)] != words] = len(items.known)
+    for at in range(0, len(keys), ROWS_A_PRODUCT):
+        part = slice(at, at + ROWS_A_PRODUCT)
+        places = heads[part, None] + np.arange((tails - heads)[part].max())
+        near = np.where(places < tails[part, None], slots[np.minimum(places, len(words) - 1)], len(items.known))
+        held = items.uses[near, chosen[part, None]] > 0
+        # No more words can be common in order than the text there and the item share at all.
+        rows = np.flatnonzero(held.sum(1) >= LEAST_COMMON * lengths[part])
+        distinct = np.sort(near[rows], axis=1)
+        covered = items.uses[distinct, chosen[at + rows, None]] * np.c_[np.ones(len(rows), bool), np.diff(distinct) > 0]
+        for row in rows[covered.sum(1) >= LEAST_COMMON * lengths[at + rows]].tolist():
+            text, item = int(texts[at + row]), int(chosen[at + row])
+            if leaks.get((text, item)) == 1:
+                continue
+            wanted, answer = items.words[item], items.answers[item]
+            around = words[places[row, held[row]]]
             share = common_subsequence(wanted, around) / len(wanted)
-            if share >= LEAST_COMMON and 2 * common_subsequence(answer, around) >= len(answer):
+            if share >= LEAST_COMMON and 2 * common_subsequence(
+                    answer, words[heads[at + row]:tails[at + row]]) >= len(answer):
                 leaks[text, item] = max(share, leaks.get((text, item), 0))
     return leaks

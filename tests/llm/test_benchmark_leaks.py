@@ -41,3 +41,19 @@ def test_copies_and_paraphrases_are_found(spark):
     found = {(r.doc_id, r.item_id) for r in find_leaks(frame, bench).collect()}
     assert found == wanted
     assert find_leaks(frame.limit(0), bench).collect() == [] == find_leaks(frame, bench.limit(0)).collect()
+
+
+def test_whole_item_after_a_quote_is_found(spark):
+    rng = random.Random(3)
+    words = [f"{a}{b}{c}" for a in "bdgk" for b in "aeiou" for c in ("n", "r", "st", "l")]  # an invented language
+    items = [rng.choices(words, k=48) for _ in range(6)]
+    docs = []
+    for i, item in enumerate(items):
+        edited = [rng.choice(words) if at % 12 == 11 else word for at, word in enumerate(item)]
+        docs.append((i, " ".join(item[:20] + rng.choices(words, k=100) + edited)))
+        docs.append((i + 10, " ".join(item[:20] + rng.choices(words, k=100))))
+    docs += [(i, " ".join(rng.choices(words, k=200))) for i in range(100, 200)]
+    bench = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(items)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(6)]
+    assert all(r.common >= 44 / 48 for r in found)
