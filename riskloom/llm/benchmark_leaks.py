@@ -1,13 +1,13 @@
 """Benchmark items that leaked into documents, found by latent semantic retrieval.
 
-Documents and items are cut into passages of 16 words. A TF-IDF passage is
-projected on the leading right singular vectors of a sample of passages, which
-a randomised SVD finds from matrix products made over partitions. Document
-passages whose projection lies close to one of an item are candidates; those
-whose words are mostly foreign to the benchmark cannot pass the last check and
-are not projected. A candidate is a leak if the text around it holds most of the
-item's words in order (their longest common subsequence) and most of the item's
-answer.
+Documents and items are cut into passages of 16 words, or as many as a shorter item
+has. A TF-IDF passage is projected on the leading right singular vectors of a sample
+of passages, which a randomised SVD finds from matrix products made over partitions.
+Document passages whose projection lies close to one of an item are candidates. A
+candidate is a leak if the text around it holds most of the item's words in order
+(their longest common subsequence) and most of the item's answer. Document passages
+start at every 8th word, for short items at every word, so that some passage
+always lies within a copy.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ FEATURES = 1 << 14
 RANK, SPARE = 64, 8
 SAMPLE_PASSAGES = 8_000
 COSINE = 0.8
-SHARED_WEIGHT = 0.6
-VOCABULARY_BITS = 20
 LEAST_COMMON = 0.7
 ITEMS_A_BLOCK = 2_000
 ROWS_A_PRODUCT = 8_192
@@ -40,6 +38,16 @@ def _features(words: np.ndarray) -> np.ndarray:
     return (words >> U(50)).astype(np.int64)
 
 
+def _passages(ends: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word and last word + 1 of the passages that cover all texts."""
+    counts = np.diff(ends)
+    passages = np.where(counts > 0, np.maximum(-(-(counts - size) // step), 0) + 1, 0)
+    owner = np.repeat(np.arange(len(counts)), passages)
+    order = np.arange(len(owner)) - np.repeat(np.cumsum(passages) - passages, passages)
+    heads = ends[owner] + order * step
+    return owner, heads, np.minimum(heads + size, ends[owner + 1])
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of the task's texts have each hashed word, and a few of their passages."""
     counts, texts, kept, ranks = np.zeros(FEATURES, np.int64), 0, [], []
@@ -98,8 +106,8 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, right: np.ndarray) -> np
     return idf[:, None] * sum(np.frombuffer(part[0], np.float32).reshape(FEATURES, width).astype(float) for part in parts)
 
 
-def fit_projection(documents: DataFrame, text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words to latent dimensions, a FEATURES x RANK table that includes the IDF, and the IDF.
+def fit_projection(documents: DataFrame, text_column: str = "text") -> np.ndarray:
+    """Hashed words to latent dimensions, a FEATURES x RANK table that includes the IDF.
 
     Document frequencies cover all documents. The singular vectors are those of
     at most ``SAMPLE_PASSAGES`` passages, those with the smallest hashes.
@@ -117,7 +125,7 @@ def fit_projection(documents: DataFrame, text_column: str = "text") -> tuple[np.
     best = np.argsort(-squares)[:RANK]
     # Divided by the singular values, no direction that most passages share outweighs the others.
     singular = basis @ turns[:, best] / np.sqrt(np.maximum(squares[best], 1e-9 * squares.max(initial=1e-9)))
-    return (idf[:, None] * singular).astype(np.float32), idf
+    return (idf[:, None] * singular).astype(np.float32)
 
 
 @dataclass
@@ -130,7 +138,7 @@ class BenchmarkBlock:
     vectors: np.ndarray
     owner: np.ndarray
     place: np.ndarray
-    vocabulary: np.ndarray
+    cuts: dict
     known: np.ndarray
     uses: np.ndarray
 
@@ -149,18 +157,16 @@ def prepare_items(rows: list, projection: np.ndarray) -> BenchmarkBlock:
             vectors.append(projection[_features(own[start:start + PASSAGE])].sum(0))
             owner.append(i)
             place.append(start)
-    vocabulary = np.zeros(1 << VOCABULARY_BITS, bool)
-    vocabulary[_slots(np.concatenate(words))] = True
+    cuts: dict[tuple[int, int], list] = {}  # (passage length, step) in documents: the items' passages compared with these
+    for at, i in enumerate(owner):
+        step = STEP if len(words[i]) >= PASSAGE + STEP - 1 else 1
+        cuts.setdefault((min(len(words[i]), PASSAGE), step), []).append(at)
     known, word = np.unique(np.concatenate(words), return_inverse=True)
     lengths = [len(own) for own in words]
     uses = np.zeros((len(known) + 1, len(words)), np.min_scalar_type(max(lengths)))  # the last row is for all other words
     np.add.at(uses, (word, np.repeat(np.arange(len(words)), lengths)), 1)
     return BenchmarkBlock([r[0] for r in rows], words, answers, _unit(np.array(vectors)), np.array(owner),
-                          np.array(place), vocabulary, known, uses)
-
-
-def _slots(words: np.ndarray) -> np.ndarray:
-    return (words >> U(64 - VOCABULARY_BITS)).astype(np.int64)
+                          np.array(place), cuts, known, uses)
 
 
 def _words_of(text: str) -> np.ndarray:
@@ -211,16 +217,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
 
 def _search(texts: DataFrame, rows: list, projection: np.ndarray, schema: T.StructType) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((prepare_items(rows, projection[0]), *projection))
+    shared = texts.sparkSession.sparkContext.broadcast((prepare_items(rows, projection), projection))
     kind = pa.int64() if isinstance(schema[1].dataType, T.LongType) else None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, table, idf = shared.value
+        items, table = shared.value
         table = np.vstack([table, np.zeros((1, table.shape[1]), np.float32)])
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
                 words, ends = word_hashes(data, offsets)
-                found = sorted(_leaks_in(words, ends, items, table, idf).items())
+                found = sorted(_leaks_in(words, ends, items, table).items())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last].take(pa.array([d for (d, _), _ in found], pa.int64())),
                      pa.array([items.ids[i] for (_, i), _ in found], kind), pa.array([c for _, c in found], pa.float64())],
@@ -229,30 +235,26 @@ def _search(texts: DataFrame, rows: list, projection: np.ndarray, schema: T.Stru
     return texts.mapInArrow(search, schema)
 
 
-def _leaks_in(words: np.ndarray, ends: np.ndarray, items: BenchmarkBlock, table: np.ndarray, idf: np.ndarray) -> dict:
+def _leaks_in(words: np.ndarray, ends: np.ndarray, items: BenchmarkBlock, table: np.ndarray) -> dict:
     """{(text number, item number): common share} of the texts whose words are given."""
     leaks: dict[tuple[int, int], float] = {}
     if not len(words):
         return leaks
     features = _features(words)
-    counts = np.diff(ends)
-    passages = np.where(counts > 0, np.maximum(-(-(counts - PASSAGE) // STEP), 0) + 1, 0)
-    owner = np.repeat(np.arange(len(counts)), passages)
-    order = np.arange(len(owner)) - np.repeat(np.cumsum(passages) - passages, passages)
-    heads = ends[owner] + order * STEP
-    tails = np.minimum(heads + PASSAGE, ends[owner + 1])
-    weight = np.r_[0, np.cumsum(idf[features], dtype=np.float64)]
-    shared = np.r_[0, np.cumsum(idf[features] * items.vocabulary[_slots(words)], dtype=np.float64)]
-    known = shared[tails] - shared[heads] >= SHARED_WEIGHT * (weight[tails] - weight[heads])
-    owner, heads, tails = owner[known], heads[known], tails[known]
     pairs, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     padded = np.r_[features, np.full(PASSAGE, FEATURES)]
-    for at in range(0, len(owner), ROWS_A_PRODUCT):
-        places = heads[at:at + ROWS_A_PRODUCT, None] + np.arange(PASSAGE)
-        chosen = np.where(places < tails[at:at + ROWS_A_PRODUCT, None], padded[places], FEATURES)
-        passage, near = np.nonzero(_unit(table[chosen].sum(1)) @ items.vectors.T >= COSINE)
-        pairs.append(owner[at + passage] * len(items.words) + items.owner[near])
-        starts.append(heads[at + passage] - items.place[near])
+    for (size, step), chosen in items.cuts.items():
+        chosen = np.array(chosen)
+        vectors = items.vectors[chosen].T
+        owner, heads, tails = _passages(ends, size, step)
+        for at in range(0, len(owner), ROWS_A_PRODUCT):
+            first, last = heads[at:at + ROWS_A_PRODUCT], tails[at:at + ROWS_A_PRODUCT]
+            projected = table[padded[first]]
+            for word in range(1, size):
+                projected += table[np.where(first + word < last, padded[first + word], FEATURES)]
+            passage, near = np.divmod(np.flatnonzero(_unit(projected) @ vectors >= COSINE), len(chosen))
+            pairs.append(owner[at + passage] * len(items.words) + items.owner[chosen[near]])
+            starts.append(first[passage] - items.place[chosen[near]])
     # A document may quote a part of an item and hold all of it elsewhere, so every start counts.
     longest = max(map(len, items.words))
     keys = np.unique(np.concatenate(pairs) * (len(words) + longest) + np.concatenate(starts) + longest)

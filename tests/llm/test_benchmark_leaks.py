@@ -57,3 +57,14 @@ def test_whole_item_after_a_quote_is_found(spark):
     found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(6)]
     assert all(r.common >= 44 / 48 for r in found)
+
+
+def test_short_items_are_found_wherever_they_start(spark):
+    rng = random.Random(4)
+    words = [f"{a}{b}{c}{d}" for a in "bdgk" for b in "aeiou" for c in "nrl" for d in "aeiou"]  # an invented language
+    items = [rng.choices(words, k=size) for size in (8, 12, 15, 16, 17, 18, 22)]
+    docs = [(100 * i + at, " ".join(rng.choices(words, k=40 + at) + item + rng.choices(words, k=60)))
+            for i, item in enumerate(items) for at in range(8)]
+    bench = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(items)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(doc, doc // 100) for doc, _ in docs]
