@@ -1,8 +1,8 @@
 """Benchmark items that leaked into documents, found by latent semantic retrieval.
 
 Documents and items are cut into passages of 16 words, or as many as a shorter item
-has. A TF-IDF passage is projected on the leading right singular vectors of a sample
-of passages, which a randomised SVD finds from matrix products made over partitions.
+has. A TF-IDF passage is projected on the leading right singular vectors of all
+document passages, which a randomised SVD finds from matrix products made over partitions.
 Document passages whose projection lies close to one of an item are candidates. A
 candidate is a leak if the text around it holds most of the item's words in order
 (their longest common subsequence) and most of the item's answer. Document passages
@@ -27,7 +27,6 @@ from riskloom.sources.stages import checkpoint
 PASSAGE, STEP = 16, 8
 FEATURES = 1 << 14
 RANK, SPARE = 64, 8
-SAMPLE_PASSAGES = 8_000
 COSINE = 0.8
 LEAST_COMMON = 0.7
 ITEMS_A_BLOCK = 2_000
@@ -49,9 +48,8 @@ def _passages(ends: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.nd
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of the task's texts have each hashed word, and a few of their passages."""
-    counts, texts, kept, ranks = np.zeros(FEATURES, np.int64), 0, [], []
-    highest = U(0xFFFFFFFFFFFFFFFF)
+    """How many of the task's texts have each hashed word, and their passages as hashed words."""
+    counts, texts = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column(0)):
             words, ends = word_hashes(data, offsets)
@@ -61,64 +59,56 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 seen = np.zeros(FEATURES, bool)
                 seen[features[start:end]] = True
                 counts += seen
-            heads = np.arange(0, len(words) - PASSAGE + 1, PASSAGE)
-            rank = words[heads] ^ words[heads + PASSAGE - 1] * U(0x9E3779B97F4A7C15)
-            heads, rank = heads[rank <= highest], rank[rank <= highest]
-            ranks.append(rank)
-            kept.append(features[heads[:, None] + np.arange(PASSAGE)].astype(np.int32))
-            if sum(map(len, ranks)) > 2 * SAMPLE_PASSAGES:
-                ranks, kept = _lowest(ranks, kept)
-                highest = ranks[0][-1]
+            _, heads, tails = _passages(ends, PASSAGE, PASSAGE)
+            places = heads[:, None] + np.arange(PASSAGE)
+            rows = np.where(places < tails[:, None], np.r_[features, np.full(PASSAGE, FEATURES)][places], FEATURES)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array(
+                [rows.astype(np.int16).tobytes()], pa.binary())], ["feature", "n", "passages"])
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.r_[-1, used]), pa.array(np.r_[texts, counts[used]]), pa.nulls(len(used) + 1, pa.int64()),
-         pa.nulls(len(used) + 1, pa.list_(pa.int32()))], ["feature", "n", "rank", "passage"])
-    if ranks:
-        ranks, kept = _lowest(ranks, kept)
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(ranks[0]), pa.int64()), pa.nulls(len(ranks[0]), pa.int64()), pa.array(ranks[0].view(np.int64)),
-             pa.array(list(kept[0]), pa.list_(pa.int32()))], ["feature", "n", "rank", "passage"])
-
-
-def _lowest(ranks: list, kept: list) -> tuple[list, list]:
-    """The sample's worth of distinct passages with the smallest hashes."""
-    ranks, kept = np.concatenate(ranks), np.concatenate(kept)
-    ranks, first = np.unique(ranks, return_index=True)
-    return [ranks[:SAMPLE_PASSAGES]], [kept[first[:SAMPLE_PASSAGES]]]
+    yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[texts, counts[used]]),
+                                      pa.nulls(len(used) + 1, pa.binary())], ["feature", "n", "passages"])
 
 
 def _gram_product(passages: DataFrame, idf: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A'A times ``right`` for the TF-IDF matrix A of all passages, one part per task (8 in all)."""
-    weighted = (idf[:, None] * right).astype(np.float32)
-    shared = passages.sparkSession.sparkContext.broadcast(weighted)
-    width = right.shape[1]
+    """A'A times ``right`` for the TF-IDF matrix A of all passages, summed per task and then by dimension."""
+    context, width = passages.sparkSession.sparkContext, right.shape[1]
+    shared = context.broadcast(np.vstack([idf[:, None] * right, np.zeros((1, width))]).astype(np.float32))
 
     def product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, width))
+        total = np.zeros((width, FEATURES + 1))
         for batch in batches:
-            rows = np.array(batch.column(0).flatten()).reshape(-1, PASSAGE)
-            projected = np.repeat(shared.value[rows].sum(1), PASSAGE, 0)
-            for column in range(width):
-                total[:, column] += np.bincount(rows.ravel(), projected[:, column], FEATURES)
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
-
-    parts = passages.mapInArrow(product, "part binary").toLocalIterator()
-    return idf[:, None] * sum(np.frombuffer(part[0], np.float32).reshape(FEATURES, width).astype(float) for part in parts)
+            for value in batch.column(0):
+                rows = np.frombuffer(value.as_py(), np.int16).reshape(-1, PASSAGE).astype(np.int64)
+                projected = sum(shared.value[rows[:, word]] for word in range(PASSAGE))
+                for column in range(width):
+                    total[column] += np.bincount(rows.ravel(), np.repeat(projected[:, column], PASSAGE), FEATURES + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(width)), pa.array([t[:-1].tobytes() for t in total], pa.binary())],
+                                         ["dimension", "part"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py()) for part in parts["part"])
+        return pa.table({"dimension": parts["dimension"][:1], "part": pa.array([total.tobytes()], pa.binary())})
+
+    kind = "dimension bigint, part binary"
+    # One part for each core: a part is as large for few passages as for many.
+    sums = passages.coalesce(context.defaultParallelism).mapInArrow(product, kind).groupBy("dimension").applyInArrow(add, kind)
+    result = np.zeros((width, FEATURES))
+    for dimension, part in sums.collect():
+        result[dimension] = np.frombuffer(part)
+    return idf[:, None] * result.T
 
 
 def fit_projection(documents: DataFrame, text_column: str = "text") -> np.ndarray:
     """Hashed words to latent dimensions, a FEATURES x RANK table that includes the IDF.
 
-    Document frequencies cover all documents. The singular vectors are those of
-    at most ``SAMPLE_PASSAGES`` passages, those with the smallest hashes.
+    Document frequencies and singular vectors are those of all documents.
     """
     found = checkpoint(documents.select(F.col(text_column).alias("text")).mapInArrow(
-        _document_counts, "feature bigint, n bigint, rank bigint, passage array<int>"))
+        _document_counts, "feature bigint, n bigint, passages binary"))
     counts = found.where("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).toPandas().set_index("feature").n
     seen = counts.reindex(range(FEATURES), fill_value=0).to_numpy()
     idf = np.log((1 + counts.get(-1, 0)) / (1 + seen)) + 0.1
-    passages = checkpoint(found.where("passage is not null").dropDuplicates(["rank"]).orderBy("rank")
-                          .limit(SAMPLE_PASSAGES).select("passage").repartition(8))
+    passages = found.where("passages is not null").select("passages")
     start = np.random.default_rng(11).normal(size=(FEATURES, RANK + SPARE))
     basis = np.linalg.qr(_gram_product(passages, idf, start))[0]
     squares, turns = np.linalg.eigh(basis.T @ _gram_product(passages, idf, basis))

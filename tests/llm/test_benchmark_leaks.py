@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from riskloom.llm.benchmark_leaks import common_subsequence, find_leaks
+from riskloom.llm.benchmark_leaks import FEATURES, common_subsequence, find_leaks, fit_projection
+from riskloom.llm.word_arrays import word_hashes
 
 
 def test_common_subsequence():
@@ -68,3 +69,15 @@ def test_short_items_are_found_wherever_they_start(spark):
     bench = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(items)], "item_id bigint, text string")
     found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(doc, doc // 100) for doc, _ in docs]
+
+
+def test_projection_is_fitted_to_all_passages(spark):
+    rng = random.Random(5)
+    words = [f"{a}{b}{c}" for a in "bdgk" for b in "aeiou" for c in ("n", "r", "st", "l")]  # an invented language
+    texts = [" ".join(rng.choices(words, k=160)) for _ in range(1_200)]
+    table = fit_projection(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert table.shape[0] == FEATURES
+    data = np.frombuffer(" ".join(texts).encode(), np.uint8)
+    features = (word_hashes(data, np.array([0, len(data)]))[0] >> np.uint64(50)).astype(int)
+    projected = table[features].reshape(-1, 16, table.shape[1]).sum(1)
+    assert np.allclose(projected.T @ projected, np.eye(table.shape[1]), atol=0.01)
