@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.benchmark_leaks import find_leaks
 from riskloom.llm.byte_bpe import round_trip_digests
+from riskloom.llm.count_vector_join import overlapping_documents
 from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.main_text import extract_main_text
 from riskloom.llm.near_duplicates import near_duplicates
 from riskloom.llm.passage_quality import score_quality, train_quality
+from riskloom.llm.periodic_runs import find_periodic_runs
 from riskloom.llm.rendezvous_shards import shard_documents
 from riskloom.llm.toxicity_chain import score_toxicity, train_toxicity
 
@@ -72,3 +74,22 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(_read(spark, folder, "documents"), shingle_words=4)
+
+
+def shingle_overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles, every pair found."""
+    return overlapping_documents(_read(spark, folder, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the collapsed text."""
+    found = find_periodic_runs(documents)
+    # The longest comes first, then the earliest, then the one with the shortest period.
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run.length).alias("shorter"), run.start.alias("start"),
+                                                                   run.period.alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.col("longest.start").alias("start"),
+                    (-F.col("longest.shorter")).alias("length"), F.col("longest.period").alias("period"),
+                    F.floor(-1000 * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
