@@ -1,13 +1,17 @@
 """Benchmark items that leaked into documents, found by latent semantic retrieval.
 
-Documents and items are cut into passages of 16 words, or as many as a shorter item
-has. A TF-IDF passage is projected on the leading right singular vectors of all
-document passages, which a randomised SVD finds from matrix products made over partitions.
+Documents and items are cut into passages of 16 words, fewer for short items. A
+TF-IDF passage is projected on the leading right singular vectors of all document
+passages, which a randomised SVD finds from matrix products made over partitions.
 Document passages whose projection lies close to one of an item are candidates. A
 candidate is a leak if the text around it holds most of the item's words in order
-(their longest common subsequence) and most of the item's answer. Document passages
-start at every 8th word, for short items at every word, so that some passage
-always lies within a copy.
+(their longest common subsequence) and most of the item's answer.
+
+Document passages overlap by half, and an item's passage length is chosen so that
+one of them lies within any copy that the last test accepts. As such a copy keeps
+``LEAST_COMMON`` of the words, some passage of it keeps that share too, and with it
+two of any few words; document passages without two of an item passage's rarest
+words are not compared.
 """
 
 from __future__ import annotations
@@ -24,27 +28,29 @@ from pyspark.sql import types as T
 from riskloom.llm.word_arrays import U, text_slices, word_hashes
 from riskloom.sources.stages import checkpoint
 
-PASSAGE, STEP = 16, 8
+PASSAGE = 16
+SLACK = 8
 FEATURES = 1 << 14
 RANK, SPARE = 64, 8
-COSINE = 0.8
+COSINE = 0.6
 LEAST_COMMON = 0.7
 ITEMS_A_BLOCK = 2_000
-ROWS_A_PRODUCT = 8_192
+WORDS_AT_ONCE = 1 << 15
+CELLS_AT_ONCE = 1 << 22
 
 
 def _features(words: np.ndarray) -> np.ndarray:
     return (words >> U(50)).astype(np.int64)
 
 
-def _passages(ends: np.ndarray, size: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and last word + 1 of the passages that cover all texts."""
+def _passages(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and last word + 1 of the passages that cover all texts, side by side."""
     counts = np.diff(ends)
-    passages = np.where(counts > 0, np.maximum(-(-(counts - size) // step), 0) + 1, 0)
+    passages = -(-counts // PASSAGE)
     owner = np.repeat(np.arange(len(counts)), passages)
     order = np.arange(len(owner)) - np.repeat(np.cumsum(passages) - passages, passages)
-    heads = ends[owner] + order * step
-    return owner, heads, np.minimum(heads + size, ends[owner + 1])
+    heads = ends[owner] + order * PASSAGE
+    return heads, np.minimum(heads + PASSAGE, ends[owner + 1])
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +65,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 seen = np.zeros(FEATURES, bool)
                 seen[features[start:end]] = True
                 counts += seen
-            _, heads, tails = _passages(ends, PASSAGE, PASSAGE)
+            heads, tails = _passages(ends)
             places = heads[:, None] + np.arange(PASSAGE)
             rows = np.where(places < tails[:, None], np.r_[features, np.full(PASSAGE, FEATURES)][places], FEATURES)
             yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array(
@@ -98,8 +104,8 @@ def _gram_product(passages: DataFrame, idf: np.ndarray, right: np.ndarray) -> np
     return idf[:, None] * result.T
 
 
-def fit_projection(documents: DataFrame, text_column: str = "text") -> np.ndarray:
-    """Hashed words to latent dimensions, a FEATURES x RANK table that includes the IDF.
+def fit_projection(documents: DataFrame, text_column: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words to latent dimensions, a FEATURES x RANK table that includes the IDF, and the IDF itself.
 
     Document frequencies and singular vectors are those of all documents.
     """
@@ -115,20 +121,29 @@ def fit_projection(documents: DataFrame, text_column: str = "text") -> np.ndarra
     best = np.argsort(-squares)[:RANK]
     # Divided by the singular values, no direction that most passages share outweighs the others.
     singular = basis @ turns[:, best] / np.sqrt(np.maximum(squares[best], 1e-9 * squares.max(initial=1e-9)))
-    return (idf[:, None] * singular).astype(np.float32)
+    return (idf[:, None] * singular).astype(np.float32), idf
+
+
+@dataclass
+class ItemPassages:
+    """All items' passages of one length: unit vectors, item numbers, places, and the words that a copy has two of."""
+
+    size: int
+    vectors: np.ndarray
+    owner: np.ndarray
+    place: np.ndarray
+    telling: np.ndarray
+    least_telling: int
 
 
 @dataclass
 class BenchmarkBlock:
-    """Some items as words, the projections of all their passages, and how often each item has each word."""
+    """Some items as words, their passages by length, and how often each item has each word."""
 
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    vectors: np.ndarray
-    owner: np.ndarray
-    place: np.ndarray
-    cuts: dict
+    passages: list[ItemPassages]
     known: np.ndarray
     uses: np.ndarray
 
@@ -137,26 +152,42 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt((vectors * vectors).sum(1, keepdims=True)), 1e-9)
 
 
-def prepare_items(rows: list, projection: np.ndarray) -> BenchmarkBlock:
+def _passage_length(words: int) -> int:
+    """The longest passage of which one in any half-overlapping row lies within a copy of so many words."""
+    size = PASSAGE
+    while size > 1 and size + size // 2 - 1 > LEAST_COMMON * words:
+        size //= 2
+    return size
+
+
+def _cells(words: np.ndarray) -> np.ndarray:
+    return (words >> U(44)).astype(np.int64)
+
+
+def prepare_items(rows: list, projection: np.ndarray, idf: np.ndarray) -> BenchmarkBlock:
     """``rows`` are (id, text, answer); without an answer the last quarter of the item is it."""
     words = [_words_of(text) for _, text, _ in rows]
     answers = [_words_of(answer) if answer else own[-max(1, len(own) // 4):] for own, (_, _, answer) in zip(words, rows)]
-    vectors, owner, place = [], [], []
+    by_length: dict[int, list] = {}
     for i, own in enumerate(words):
-        for start in range(0, max(len(own) - PASSAGE, 0) + 1):
-            vectors.append(projection[_features(own[start:start + PASSAGE])].sum(0))
-            owner.append(i)
-            place.append(start)
-    cuts: dict[tuple[int, int], list] = {}  # (passage length, step) in documents: the items' passages compared with these
-    for at, i in enumerate(owner):
-        step = STEP if len(words[i]) >= PASSAGE + STEP - 1 else 1
-        cuts.setdefault((min(len(words[i]), PASSAGE), step), []).append(at)
+        size = _passage_length(len(own))
+        for start in range(0, len(own) - size + 1, max(size // 8, 1)):
+            by_length.setdefault(size, []).append((i, start))
+    passages = []
+    for size, found in by_length.items():
+        owner, place = np.array(found).T
+        held = np.stack([words[i][start:start + size] for i, start in found])
+        # Of 16 words a copy may lack 5, so of the 7 rarest it has at least 2.
+        lost, least = size - int(np.ceil(LEAST_COMMON * size)), 2 if size >= 4 else 1
+        rarest = np.argsort(-idf[_features(held)], axis=1, kind="stable")[:, :lost + least]
+        telling = np.zeros(1 << 20, bool)
+        telling[_cells(np.take_along_axis(held, rarest, 1))] = True
+        passages.append(ItemPassages(size, _unit(projection[_features(held)].sum(1)).T.copy(), owner, place, telling, least))
     known, word = np.unique(np.concatenate(words), return_inverse=True)
     lengths = [len(own) for own in words]
     uses = np.zeros((len(known) + 1, len(words)), np.min_scalar_type(max(lengths)))  # the last row is for all other words
     np.add.at(uses, (word, np.repeat(np.arange(len(words)), lengths)), 1)
-    return BenchmarkBlock([r[0] for r in rows], words, answers, _unit(np.array(vectors)), np.array(owner),
-                          np.array(place), cuts, known, uses)
+    return BenchmarkBlock([r[0] for r in rows], words, answers, passages, known, uses)
 
 
 def _words_of(text: str) -> np.ndarray:
@@ -199,20 +230,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         block.append(tuple(row))
         if len(block) == ITEMS_A_BLOCK:
             projection = fit_projection(documents, text_column) if projection is None else projection
-            result, block = result.unionAll(_search(texts, block, projection, schema)), []
+            result, block = result.unionAll(_search(texts, block, *projection, schema)), []
     if block:
         projection = fit_projection(documents, text_column) if projection is None else projection
-        result = result.unionAll(_search(texts, block, projection, schema))
+        result = result.unionAll(_search(texts, block, *projection, schema))
     return result
 
 
-def _search(texts: DataFrame, rows: list, projection: np.ndarray, schema: T.StructType) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((prepare_items(rows, projection), projection))
+def _search(texts: DataFrame, rows: list, projection: np.ndarray, idf: np.ndarray, schema: T.StructType) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast((prepare_items(rows, projection, idf), projection))
     kind = pa.int64() if isinstance(schema[1].dataType, T.LongType) else None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, table = shared.value
-        table = np.vstack([table, np.zeros((1, table.shape[1]), np.float32)])
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column(1)):
                 words, ends = word_hashes(data, offsets)
@@ -225,39 +255,55 @@ def _search(texts: DataFrame, rows: list, projection: np.ndarray, schema: T.Stru
     return texts.mapInArrow(search, schema)
 
 
+def _candidates(words: np.ndarray, ends: np.ndarray, start: int, items: BenchmarkBlock,
+                table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text numbers, words where the items would start, item numbers) of close passages from word ``start`` on.
+
+    Passages begin at multiples of half their length, whatever text these lie in.
+    """
+    part = words[start:start + WORDS_AT_ONCE + PASSAGE]
+    sums, length = table[_features(part)], 1  # of stretches of `length` words, side by side
+    for size in sorted({passages.size for passages in items.passages}):
+        while 2 * length < size:
+            sums, length = sums[:len(sums) // 2 * 2:2] + sums[1::2], 2 * length
+        passages = next(passages for passages in items.passages if passages.size == size)
+        first = np.arange(0, min(len(part) - size + 1, WORDS_AT_ONCE), length)
+        text = np.searchsorted(ends, start + first, "right") - 1
+        telling = np.r_[0, np.cumsum(passages.telling[_cells(part)])]
+        chosen = np.flatnonzero((telling[first + size] - telling[first] >= passages.least_telling)
+                                & (start + first + size <= ends[text + 1]))
+        step = max(CELLS_AT_ONCE // len(passages.owner), 1)
+        for at in range(0, len(chosen), step):
+            rows = chosen[at:at + step]
+            vectors = sums[rows] + sums[rows + 1] if size > 1 else sums[rows]
+            row, near = np.divmod(np.flatnonzero(_unit(vectors) @ passages.vectors >= COSINE), len(passages.owner))
+            yield text[rows[row]], start + first[rows[row]] - passages.place[near], passages.owner[near]
+
+
 def _leaks_in(words: np.ndarray, ends: np.ndarray, items: BenchmarkBlock, table: np.ndarray) -> dict:
     """{(text number, item number): common share} of the texts whose words are given."""
     leaks: dict[tuple[int, int], float] = {}
     if not len(words):
         return leaks
-    features = _features(words)
     pairs, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    padded = np.r_[features, np.full(PASSAGE, FEATURES)]
-    for (size, step), chosen in items.cuts.items():
-        chosen = np.array(chosen)
-        vectors = items.vectors[chosen].T
-        owner, heads, tails = _passages(ends, size, step)
-        for at in range(0, len(owner), ROWS_A_PRODUCT):
-            first, last = heads[at:at + ROWS_A_PRODUCT], tails[at:at + ROWS_A_PRODUCT]
-            projected = table[padded[first]]
-            for word in range(1, size):
-                projected += table[np.where(first + word < last, padded[first + word], FEATURES)]
-            passage, near = np.divmod(np.flatnonzero(_unit(projected) @ vectors >= COSINE), len(chosen))
-            pairs.append(owner[at + passage] * len(items.words) + items.owner[chosen[near]])
-            starts.append(first[passage] - items.place[chosen[near]])
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        for text, place, item in _candidates(words, ends, start, items, table):
+            pairs.append(text * len(items.words) + item)
+            starts.append(place)
     # A document may quote a part of an item and hold all of it elsewhere, so every start counts.
     longest = max(map(len, items.words))
     keys = np.unique(np.concatenate(pairs) * (len(words) + longest) + np.concatenate(starts) + longest)
     pairs, starts = np.divmod(keys, len(words) + longest)
     texts, chosen = np.divmod(pairs, len(items.words))
     lengths = np.array([len(own) for own in items.words])[chosen]
-    slack = STEP + lengths // 4
+    slack = SLACK + lengths // 4
     heads = np.maximum(starts - longest - slack, ends[texts])
     tails = np.minimum(starts - longest + lengths + slack, ends[texts + 1])
     slots = np.searchsorted(items.known, words)
     slots[items.known[np.minimum(slots, len(items.known) - 1)] != words] = len(items.known)
-    for at in range(0, len(keys), ROWS_A_PRODUCT):
-        part = slice(at, at + ROWS_A_PRODUCT)
+    rows_at_once = max(CELLS_AT_ONCE // (4 * (longest + SLACK)), 1)
+    for at in range(0, len(keys), rows_at_once):
+        part = slice(at, at + rows_at_once)
         places = heads[part, None] + np.arange((tails - heads)[part].max())
         near = np.where(places < tails[part, None], slots[np.minimum(places, len(words) - 1)], len(items.known))
         held = items.uses[near, chosen[part, None]] > 0

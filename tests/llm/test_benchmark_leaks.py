@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from riskloom.llm.benchmark_leaks import FEATURES, common_subsequence, find_leaks, fit_projection
 from riskloom.llm.word_arrays import word_hashes
@@ -75,9 +76,32 @@ def test_projection_is_fitted_to_all_passages(spark):
     rng = random.Random(5)
     words = [f"{a}{b}{c}" for a in "bdgk" for b in "aeiou" for c in ("n", "r", "st", "l")]  # an invented language
     texts = [" ".join(rng.choices(words, k=160)) for _ in range(1_200)]
-    table = fit_projection(spark.createDataFrame([(text,) for text in texts], "text string"))
+    table, _ = fit_projection(spark.createDataFrame([(text,) for text in texts], "text string"))
     assert table.shape[0] == FEATURES
     data = np.frombuffer(" ".join(texts).encode(), np.uint8)
     features = (word_hashes(data, np.array([0, len(data)]))[0] >> np.uint64(50)).astype(int)
     projected = table[features].reshape(-1, 16, table.shape[1]).sum(1)
     assert np.allclose(projected.T @ projected, np.eye(table.shape[1]), atol=0.01)
+
+
+@pytest.mark.parametrize("replaced", [0.1, 0.2, 0.29])
+def test_recall_against_checking_every_copy(spark, replaced):
+    """Of the copies that the word tests accept, the search has to reach nine in ten, however many words are replaced."""
+    rng = random.Random(7)
+    stems = [f"{a}{b}{c}" for a in "bdgkmt" for b in "aeiou" for c in ("n", "r", "st", "l")]  # an invented language
+    words = [a + b for a in stems for b in stems[::17]]
+    weights = [1 / (rank + 5) for rank in range(len(words))]
+    text = lambda n: rng.choices(words, weights, k=n)
+    items = [text(rng.randint(15, 60)) for _ in range(40)]
+    docs, wanted = [], set()
+    for key in range(400):
+        item = items[key % 40]
+        copy = [rng.choices(words, weights)[0] if rng.random() < replaced else word for word in item]
+        docs.append((key, " ".join(text(rng.randint(0, 90)) + copy + text(rng.randint(0, 90)))))
+        whole, own = (np.array([words.index(word) for word in held]) for held in (item, copy))
+        answer = whole[-max(1, len(whole) // 4):]
+        if common_subsequence(whole, own) >= 0.7 * len(whole) and 2 * common_subsequence(answer, own) >= len(answer):
+            wanted.add((key, key % 40))
+    bench = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), bench).collect()}
+    assert len(wanted) > 100 and len(found & wanted) >= 0.9 * len(wanted)
