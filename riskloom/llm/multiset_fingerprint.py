@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 EXACT = 8
 SIGNS = 64
 LANE = 1 << 32
+BLANKS = " \t\n\r\f\v"
 #: Pieces end after a word with one of these last letters, at a line end, or after 40 characters.
 PIECE_END = r"(?<=[adeghlmnru])\s|\n|(?<=\G.{40})"
 
@@ -38,11 +39,11 @@ def fingerprints(rows: DataFrame, by: list[str], text_column: str = "text") -> D
     names = [f"__key{i}" for i in range(len(by))]
     text = F.coalesce(F.col(text_column), F.lit(""))
     # One list holds the paragraphs, marked by a leading line end, and the pieces of them all.
-    paragraphs = F.transform(F.filter(F.split(text, "\n"), lambda p: F.trim(p) != ""),
+    paragraphs = F.transform(F.filter(F.split(text, "\n"), lambda p: F.trim(p, F.lit(BLANKS)) != ""),
                              lambda p: F.concat(F.lit("\n"), p))
     parts = rows.select(*keys, F.explode_outer(F.concat(paragraphs, F.split(text, PIECE_END))).alias("part"))
     parts = parts.select("*", F.col("part").startswith("\n").alias("whole"))
-    hashed = parts.select(*names, F.when(~F.col("whole") & (F.col("part") > " "), F.xxhash64("part")).alias("h"),
+    hashed = parts.select(*names, F.when(~F.col("whole") & (F.trim("part", F.lit(BLANKS)) != ""), F.xxhash64("part")).alias("h"),
                           *[F.when(F.col("whole"), F.xxhash64("part", F.lit(i))).alias(f"x{i}")
                             for i in range(EXACT // 2)])
     low = F.lit(LANE - 1)
