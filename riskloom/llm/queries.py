@@ -54,11 +54,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, train_quality(documents, _read(spark, folder, "labels")))
 
 
-def toxicity(documents: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+def toxicity(documents: DataFrame, spark: SparkSession, folder: str, id_column: str = "doc_id") -> DataFrame:
     """Category probabilities of ``documents`` by a chain fitted on the folder's labelled ones."""
     labels = _read(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
     chain = train_toxicity(_read(spark, folder, "documents"), labels, CATEGORIES)
-    return score_toxicity(documents, chain, CATEGORIES)
+    return score_toxicity(documents, chain, CATEGORIES, id_column)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
