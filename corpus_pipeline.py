@@ -10,6 +10,7 @@ executor costs at most one stage's work.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +21,45 @@ from riskloom.llm.near_duplicates import near_duplicates
 from riskloom.llm.passage_quality import score_quality, train_quality
 from riskloom.llm.queries import toxicity
 from riskloom.plans.common import work_path
+from riskloom.sources.stages import checkpoint
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` whose id is not in ``rejected``; documents without an id stay."""
-    return docs.join(rejected.select(F.col("doc_id").alias("__rejected")),
-                     F.col("doc_id") == F.col("__rejected"), "left_anti")
+ROW = "__row"
+BROADCAST_ROWS = 1_000_000
+
+
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose number ``rejected`` returns for them.
+
+    Ids may be missing or repeated, so each row is judged under a number of its
+    own. The numbered rows are written first: read again, they keep their numbers.
+    """
+    rows = checkpoint(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    gone = checkpoint(rejected(rows).select(ROW).distinct())
+    if gone.count() <= BROADCAST_ROWS:
+        gone = F.broadcast(gone)
+    return rows.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     model = train_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, score_quality(docs, model).where("predicted = 0"))
+    return _without(docs, lambda rows: score_quality(rows, model, ROW).where("predicted = 0"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier chain judges toxic."""
-    return _without(docs, toxicity(docs, spark, sf_dir).where("p_toxic >= 0.5"))
+    return _without(docs, lambda rows: toxicity(rows, spark, sf_dir, ROW).where("p_toxic >= 0.5"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep the first document of every group of near-duplicates."""
+    return _without(docs, lambda rows: near_duplicates(rows, ROW).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return _without(docs, lambda rows: find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
