@@ -30,15 +30,6 @@ def parse_event_time(text: str | Column) -> Column:
                   F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
 
 
-def parse_event_time_strict(text: str | Column) -> Column:
-    """Like :func:`parse_event_time` but an unreadable non-null value fails the job."""
-    t = _col(text)
-    return F.when(t.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.when(t.rlike(TIMESTAMP_TEXT_PATTERN), F.regexp_replace(t, "T", " "))
-        .otherwise(F.raise_error(F.concat(F.lit("unreadable timestamp: "), t)))
-        .cast("timestamp_ntz"))
-
-
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Signed fractional days from ``start`` to ``end`` (NULL if either is NULL)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_DAY)
@@ -70,8 +61,3 @@ def is_canceled(status: str | Column, canceled_value: str = "canceled") -> Colum
 def total_to_value_ratio(total: str | Column, value: str | Column) -> Column:
     """Order total over payment value; NULL on a zero or missing divisor."""
     return F.try_divide(_col(total), F.when(_col(value) != 0, _col(value)))
-
-
-def missing_to_null(c: str | Column) -> Column:
-    """Turn NaN into NULL so that both mean "missing"."""
-    return F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))

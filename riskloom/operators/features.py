@@ -257,7 +257,9 @@ def feature_statement(state: FeatureState, passthrough: list[str] | None = None,
         "purchase_hour": "hour(order_purchase_timestamp)",
         "purchase_dow": "weekday(order_purchase_timestamp)",
     }
-    inner = ", ".join(["*"] + [f"{expr} AS {quote(name)}" for name, expr in derived.items()])
+    # A feature that was left out at fitting may lack its input columns.
+    inner = ", ".join(["*"] + [f"{expr} AS {quote(name)}" for name, expr in derived.items()
+                               if name in state.vocabulary or name in state.features])
     exprs = {}
     for c, levels in state.vocabulary.items():
         for lv in levels:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.sources.csv_records import read_csv_text
+
 PAYMENTS = "payments"
 ORDERS = "shop_orders"
 DISPUTES = "disputes"
@@ -124,40 +126,26 @@ def table_path(base_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet",
-               multiline_csv: bool = True, strict: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, table: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Read one raw feed from ``base_dir`` and conform its types.
 
-    ``fmt`` is ``parquet`` (the default) or ``csv``. CSV is read as text and
-    cast by column name, because an explicit CSV schema binds by position.
-    ``multiline_csv`` allows quoted newlines in free text at the cost of
-    reading each file in one task; turn it off only for feeds without them. ``strict`` makes an unreadable number or
-    time fail the job rather than load as NULL.
+    ``fmt`` is ``parquet`` (the default) or ``csv``. CSV is read as text, with
+    line breaks in quotes, and cast by column name. ``strict`` makes an
+    unreadable number or time fail the job rather than load as NULL.
     """
     path = table_path(base_dir, table, fmt)
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", multiline_csv).option("inferSchema", False)
-               # Text keeps its spaces: ' credit_card' and 'credit_card' are different levels.
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(path))
-        raw = raw.select(*[F.when(F.col(c).isin("", "NA", "NaN", "nan", "null", "NULL"),
-                                  F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns])
+        raw = read_csv_text(spark, path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform(raw, table, strict)
 
 
-def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet",
-                    multiline_csv: bool = True) -> RawTables:
+def read_raw_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RawTables:
     """Read payments, shop_orders and disputes from one folder."""
-    return RawTables(
-        payments=read_table(spark, base_dir, PAYMENTS, fmt, multiline_csv),
-        orders=read_table(spark, base_dir, ORDERS, fmt, multiline_csv),
-        disputes=read_table(spark, base_dir, DISPUTES, fmt, multiline_csv),
-    )
+    return RawTables(*(read_table(spark, base_dir, table, fmt) for table in (PAYMENTS, ORDERS, DISPUTES)))
 
 
 def payments_columns(payments: DataFrame) -> list[str]:

@@ -19,7 +19,7 @@ def test_csv_round_trip_matches_parquet(spark):
          .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{out}/{table}.csv"))
-        csv = read_table(spark, out, table, fmt="csv", multiline_csv=True)
+        csv = read_table(spark, out, table, fmt="csv")
         assert csv.columns == parquet.columns
         assert csv.dtypes == parquet.dtypes
         # CSV has no empty string distinct from NULL: empty fields read as missing.
