@@ -67,8 +67,8 @@ def bucket_expr(col: str, med: float | None, e1: float | None, e2: float | None)
 def level_vocabulary(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Observed non-null levels of each categorical, in one distinct pass.
 
-    String levels are sorted by their text; ``amount_bucket`` keeps the
-    order low, medium, high.
+    String levels are sorted by their text; ``amount_bucket`` always has low,
+    medium and high, in this order.
     """
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])))
@@ -81,7 +81,7 @@ def level_vocabulary(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
         vocab[r["c"]].append(r["v"])
     for c in columns:
         if c == BUCKET_COLUMN:
-            vocab[c] = [lv for lv in BUCKET_LEVELS if lv in vocab[c]]
+            vocab[c] = BUCKET_LEVELS
         else:
             vocab[c].sort()
     return vocab
@@ -111,22 +111,18 @@ def dummy_names(vocab: dict[str, list[str]]) -> list[str]:
 
 
 def vocabulary_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per (source column, level or NULL) with its dummy name and row count."""
+    """One row per (source column, level or NULL) with its dummy name and row count.
+
+    The NULL row of each column and the three buckets are there even if no row has them.
+    """
     pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("level"))
+        F.struct(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("level"), F.lit(1).alias("n"))
         for c in columns])))
-    counted = pairs.groupBy("source_column", "level").agg(F.count(F.lit(1)).alias("rows"))
-    present_nan = counted.where(F.col("level").isNull()).select("source_column")
-    missing_nan = (pairs.select("source_column").distinct()
-                   .join(present_nan, "source_column", "left_anti")
-                   .select("source_column", F.lit(None).cast("string").alias("level"),
-                           F.lit(0).cast("long").alias("rows")))
-    all_rows = counted.unionByName(missing_nan)
-    return all_rows.select(
-        "source_column", "level",
-        F.when(F.col("level").isNull(), F.concat(F.col("source_column"), F.lit("_nan")))
-        .otherwise(F.concat(F.col("source_column"), F.lit("_"), F.col("level"))).alias("dummy_column"),
-        "rows")
+    fixed = [(c, level, 0) for c in columns for level in [None, *(BUCKET_LEVELS if c == BUCKET_COLUMN else [])]]
+    known = df.sparkSession.createDataFrame(fixed, "source_column string, level string, n int")
+    name = F.concat("source_column", F.lit("_"), F.coalesce("level", F.lit("nan")))
+    return (pairs.unionAll(known).groupBy("source_column", "level").agg(F.sum("n").alias("rows"))
+            .select("source_column", "level", name.alias("dummy_column"), "rows"))
 
 
 @dataclass

@@ -20,16 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import existence_flag, left_join_spread_nulls
-from riskloom.sources.tables import order_columns, payments_columns
+from riskloom.sources.tables import DISPUTE_COLUMNS, order_columns, payments_columns
 
 DISPUTE_ATTRIBUTES = ["dispute_type", "dispute_reason", "dispute_amount", "dispute_status"]
 _DISPUTE_NAMES = {"dispute_id", "is_disputed", *DISPUTE_ATTRIBUTES}
 
 
-def dispute_labels(disputes: DataFrame) -> DataFrame:
-    """Slim dispute table: key, dispute id, four attributes and ``is_disputed = 1``."""
+def dispute_labels(disputes: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """Slim dispute table: key, dispute id, four attributes, ``is_disputed = 1`` and the columns in ``more``."""
     return disputes.select("transaction_id", "dispute_id", *DISPUTE_ATTRIBUTES,
-                           F.lit(1).cast("int").alias("is_disputed"))
+                           F.lit(1).cast("int").alias("is_disputed"), *(more or []))
+
+
+def fullest_orders(orders: DataFrame) -> DataFrame:
+    """The snapshot with the fewest nulls of every order id; ties go by status, then by the other columns."""
+    names = order_columns(orders)
+    nulls = sum((F.col(c).isNull().cast("int") for c in names), F.lit(0))
+    ranked = ["order_status", *[c for c in names if c != "order_status"]]
+    return (orders.where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").alias("__key"))
+            .agg(F.min(F.struct(nulls.alias("__nulls"), *ranked)).alias("row"))
+            .select(*[F.col("row")[c].alias(c) for c in names]))
 
 
 def payments_with_orders(payments: DataFrame, orders: DataFrame, extras: bool = False) -> DataFrame:
@@ -50,10 +60,14 @@ def label_payments(payments: DataFrame, orders: DataFrame, disputes: DataFrame,
     """The labelled table: payments, their orders and their disputes.
 
     One row per payment row × matching order row × matching dispute row;
-    ``is_disputed`` is 1 where a dispute matched and 0 otherwise.
+    ``is_disputed`` is 1 where a dispute matched and 0 otherwise. ``extras``
+    keeps columns that the feeds carry beyond the declared ones. Those of the
+    disputes are known only after the fact, so no model may use them.
     """
     po = payments_with_orders(payments, orders, extras)
-    dl = dispute_labels(disputes).withColumnRenamed("transaction_id", "__dispute_txn")
+    declared = {name for name, _ in DISPUTE_COLUMNS}
+    more = [c for c in disputes.columns if c not in declared and c not in po.columns] if extras else []
+    dl = dispute_labels(disputes, more).withColumnRenamed("transaction_id", "__dispute_txn")
     joined = left_join_spread_nulls(po, dl, "transaction_id", "__dispute_txn")
     return (joined.drop("__dispute_txn")
             .withColumn("is_disputed", F.coalesce(F.col("is_disputed"), F.lit(0)).cast("int")))

@@ -13,11 +13,12 @@ from pyspark.sql import types as T
 
 from riskloom.functions.columns import parse_event_time
 from riskloom.operators.joins import left_join_spread_nulls
+from riskloom.operators.labels import fullest_orders
 from riskloom.plans.common import load, source_name, store_report, work_path
 from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL
 from riskloom.plans.timing import OPENED_SQL
 from riskloom.sources.stages import read_stage, write_stage
-from riskloom.sources.tables import ORDER_COLUMNS, PAYMENT_COLUMNS, order_columns, payments_columns
+from riskloom.sources.tables import ORDER_COLUMNS, PAYMENT_COLUMNS, payments_columns
 
 MICROS_PER_WEEK = 7 * 86_400_000_000
 #: Frequent Spanish words that English claims do not use.
@@ -162,16 +163,6 @@ def current_payments(payments: DataFrame) -> DataFrame:
             .agg(F.min(F.struct(age.alias("__age"), *names)).alias("row")).select(*[F.col("row")[c].alias(c) for c in names]))
 
 
-def fullest_orders(orders: DataFrame) -> DataFrame:
-    """The snapshot with the fewest nulls of every order id; ties go by status, then by the other columns."""
-    names = order_columns(orders)
-    nulls = sum((F.col(c).isNull().cast("int") for c in names), F.lit(0))
-    ranked = ["order_status", *[c for c in names if c != "order_status"]]
-    return (orders.where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").alias("__key"))
-            .agg(F.min(F.struct(nulls.alias("__nulls"), *ranked)).alias("row"))
-            .select(*[F.col("row")[c].alias(c) for c in names]))
-
-
 def canonical_table(payments: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
     """One row per transaction id with its order and its dispute history; text in lower case and trimmed."""
     joined = left_join_spread_nulls(current_payments(payments), fullest_orders(orders), "canonical_order_id", "order_id")

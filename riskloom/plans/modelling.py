@@ -479,13 +479,11 @@ WITH b AS ({BUCKETED_SQL}),
 u AS (""" + " UNION ALL ".join(
     f"SELECT '{c}' AS source_column, CAST({c} AS VARCHAR) AS level FROM b"
     for c in features.CATEGORICALS + [features.BUCKET_COLUMN]) + """),
-c AS (SELECT source_column, level, count(*) AS rows FROM u GROUP BY ALL),
-n AS (SELECT DISTINCT source_column, NULL::VARCHAR AS level, 0::BIGINT AS rows FROM u
-      WHERE source_column NOT IN (SELECT source_column FROM c WHERE level IS NULL))
-SELECT source_column, level,
-       CASE WHEN level IS NULL THEN source_column || '_nan' ELSE source_column || '_' || level END
-         AS dummy_column, rows
-FROM (SELECT * FROM c UNION ALL SELECT * FROM n)"""
+k AS (SELECT source_column, level, 0 AS n FROM (VALUES """ + ", ".join(
+    f"('{c}', {level})" for c in features.CATEGORICALS + [features.BUCKET_COLUMN]
+    for level in ["NULL", *(["'low'", "'medium'", "'high'"] if c == features.BUCKET_COLUMN else [])]) + """) v(source_column, level))
+SELECT source_column, level, source_column || '_' || coalesce(level, 'nan') AS dummy_column, CAST(sum(n) AS BIGINT) AS rows
+FROM (SELECT source_column, level, 1 AS n FROM u UNION ALL SELECT * FROM k) GROUP BY source_column, level"""
 
 _NUMERIC_MODEL_FEATURES = ["payment_value", "payment_installments", "delivery_delay_days",
                            "purchase_to_delivery_days", "payment_total", "payment_count",

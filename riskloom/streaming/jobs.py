@@ -27,19 +27,6 @@ from riskloom.operators import decisions, labels, models
 from riskloom.sources.tables import order_columns, payments_columns
 
 
-def latest_order_rows(orders: DataFrame) -> DataFrame:
-    """One row per order id: the most complete snapshot (delivered before shipped).
-
-    Used where each arriving payment must get exactly one order.
-    """
-    keys = F.struct(F.col("order_delivered_customer_date").isNotNull(), "order_delivered_customer_date",
-                    "order_delivered_carrier_date", "order_approved_at", "order_status",
-                    "payment_total", "payment_count", "order_channel", "customer_id", "merchant_id")
-    cols = order_columns(orders)
-    return (orders.groupBy("order_id").agg(F.max_by(F.struct(*cols), keys).alias("o"))
-            .select("o.*"))
-
-
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
@@ -56,11 +43,11 @@ def score_payments(payments: DataFrame, orders: DataFrame, model: PipelineModel,
                    cutoff: float | None) -> DataFrame:
     """Score a (streaming) payment feed with a saved risk model and a frozen cutoff.
 
-    Each payment is joined to one snapshot of its order (static side) and
+    Each payment is joined to the fullest snapshot of its order (static side) and
     gets ``risk_score`` and an escalate/resolve ``decision``.
     """
     p = payments.select(*payments_columns(payments))
-    o = latest_order_rows(orders)
+    o = labels.fullest_orders(orders)
     joined = p.join(o, p["canonical_order_id"] == o["order_id"], "left")
     scored = model.transform(joined)
     out = scored.select("transaction_id", "paid_at", models.risk_score(scored).alias("risk_score"))
