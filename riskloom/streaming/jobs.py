@@ -6,9 +6,7 @@ nor repeats rows:
 
 - append-only outputs use the file sink, whose commit log is exactly-once;
 - running counts use Spark's checkpointed state store and emit changed
-  keys in update mode; each micro-batch writes its changes to its own
-  ``batch=<id>`` folder with overwrite, so replaying a batch after a crash
-  rewrites the same files. The current table is the last change per key;
+  keys in update mode, which ``change_log`` turns into a current table;
 - the incremental labelled table is stored by payment month and rebuilds,
   per micro-batch, only the months the batch touches.
 """
@@ -19,15 +17,16 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators import decisions, labels, models
 from riskloom.sources.tables import order_columns, payments_columns
+from riskloom.streaming.change_log import change_writer, current_rows
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def run_available(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()
         exc = query.exception()
@@ -62,25 +61,7 @@ def start_payment_scoring(stream: DataFrame, orders: DataFrame, model: PipelineM
     query = (out.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
-    return _run(query, wait)
-
-
-# ------------------------------------------------------------ changelog tables
-
-
-def _changelog_writer(path: str, key_cols: list[str]) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("__batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
-    return write
-
-
-def current_from_changelog(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
-    """The latest written value per key of a changelog folder."""
-    changes = spark.read.parquet(path)
-    w = Window.partitionBy(*key_cols).orderBy(F.desc("batch"))
-    return (changes.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1)
-            .drop("__rank", "__batch", "batch"))
+    return run_available(query, wait)
 
 
 # ------------------------------------------------------------ dispute flags
@@ -98,17 +79,16 @@ def start_dispute_flags(stream: DataFrame, payments: DataFrame, changes: str, ch
     """Keep per-payment dispute counts current as disputes arrive (upserts by batch)."""
     counts = dispute_counts(stream, payments)
     query = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_changelog_writer(changes, ["transaction_id"]))
+             .foreachBatch(change_writer(changes, ["transaction_id"]))
              .trigger(availableNow=True).start())
-    return _run(query, wait)
+    return run_available(query, wait)
 
 
 def dispute_flag_table(spark: SparkSession, payments: DataFrame, changes: str) -> DataFrame:
-    """One row per distinct payment id: is_disputed and dispute_count, from the changelog."""
+    """One row per distinct payment id: is_disputed and dispute_count, from the change log."""
     ids = payments.select("transaction_id").distinct()
-    if _read(spark, changes) is not None:
-        current = current_from_changelog(spark, changes, ["transaction_id"])
-    else:
+    current = current_rows(spark, changes, ["transaction_id"])
+    if current is None:
         current = spark.createDataFrame([], "transaction_id string, dispute_count long")
     out = ids.join(current, "transaction_id", "left")
     return out.select("transaction_id",
@@ -144,9 +124,9 @@ def start_merchant_counts(stream: DataFrame, orders: DataFrame, disputes: DataFr
                           checkpoint: str, wait: bool = True) -> StreamingQuery:
     counts = merchant_month_counts(stream, orders, disputes)
     query = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_changelog_writer(changes, ["merchant_id", "month"]))
+             .foreachBatch(change_writer(changes, ["merchant_id", "month"]))
              .trigger(availableNow=True).start())
-    return _run(query, wait)
+    return run_available(query, wait)
 
 
 # ------------------------------------------------------------ incremental labelled table
@@ -269,7 +249,7 @@ def start_incremental_labelling(spark: SparkSession, events: DataFrame, orders:
     query = (events.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(incremental_labeller(spark, orders, store, buckets))
              .trigger(availableNow=True).start())
-    return _run(query, wait)
+    return run_available(query, wait)
 
 
 def stored_labelled_table(spark: SparkSession, store: str, columns: list[str]) -> DataFrame:
