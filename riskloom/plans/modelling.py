@@ -12,28 +12,31 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import exact_medians
 from riskloom.operators import bootstrap, decisions, features, history, metrics, models, split
-from riskloom.plans.common import load, source_name, store_report, work_path
+from riskloom.plans.common import load, report_path, store_report, work_path
 from riskloom.plans.labelling import CLEAN_PAYMENTS_SQL, LABELLED_PAYMENTS_SQL, labelled_table
 from riskloom.sources.stages import checkpoint, read_audit_trail, read_stage, remove_stage, write_audit_trail, write_stage
+from riskloom.sources.tables import DISPUTES, ORDERS, PAYMENTS, table_path
 
 WEIGHT = "__weight"
 LABEL = "is_disputed"
 KEYS = ["transaction_id", "dispute_id"]
 
 
-def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a folder of its own below the shared folder and read it back.
+def _new_stage(spark: SparkSession, name: str) -> str:
+    """A folder below the shared folder that no other job uses, even one running beside this."""
+    return work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
 
-    Each call gets a new folder, so jobs running side by side never
-    overwrite each other's intermediate data.
-    """
-    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+
+def _materialise(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` or a folder of its own and read it back."""
+    path = path or _new_stage(spark, name)
     write_stage(df, path)
     return read_stage(spark, path)
 
@@ -74,6 +77,7 @@ class Prepared:
 
     rows: DataFrame
     state: features.FeatureState
+    path: str
 
 
 def _prepared(spark: SparkSession, table: DataFrame, fit_state) -> Prepared:
@@ -84,9 +88,10 @@ def _prepared(spark: SparkSession, table: DataFrame, fit_state) -> Prepared:
     state = fit_state(table)
     marked = split.stratified_split(table)
     marked = marked.withColumn(WEIGHT, split.weight_column(split.balanced_weights(marked)))
-    rows = _materialise(spark, marked, "split")
+    split_path = _new_stage(spark, "split")
+    rows = _materialise(spark, marked, "split", split_path)
     remove_stage(spark, path)
-    return Prepared(rows, state)
+    return Prepared(rows, state, split_path)
 
 
 def prepare(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> Prepared:
@@ -326,17 +331,32 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class RiskModelRun:
-    """Outputs of one training run of the main risk model."""
+    """One training run of the main risk model: its model and where its tables are."""
 
     model: PipelineModel
     feature_names: list[str]
     coefficients: list[tuple[str, float]]
     cutoff: float | None
-    decisions: DataFrame          # test rows: keys, risk_score, actual_disputed, decision
     audit_path: str
     model_path: str
-    imputed_test: DataFrame       # test rows: keys, label and positional imputed features
-    raw_test: DataFrame           # test rows as labelled (the model's raw input)
+    scores_path: str
+    rows_path: str
+    spark: SparkSession
+
+    @property
+    def decisions(self) -> DataFrame:
+        """Test rows: keys, risk_score, actual_disputed and decision."""
+        return read_audit_trail(self.spark, self.audit_path, [*KEYS, "risk_score", "actual_disputed", "decision"])
+
+    @property
+    def imputed_test(self) -> DataFrame:
+        """Test rows: keys, label and positional imputed features."""
+        return read_stage(self.spark, self.scores_path).drop("risk_score")
+
+    @property
+    def raw_test(self) -> DataFrame:
+        """Test rows as labelled, the model's raw input."""
+        return read_stage(self.spark, self.rows_path).where(F.col("is_test") == 1).drop("is_test", WEIGHT)
 
 
 def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_path: str) -> RiskModelRun:
@@ -351,12 +371,12 @@ def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_
     prep = prepare(spark, base_dir)
     table = features.feature_table(prep.rows, prep.state)
     all_names = table.columns
-    kinds = [n for n, _ in features.model_feature_columns(table) if n not in ("is_test", WEIGHT)]
-    index = {n: i for i, n in enumerate(all_names)}
-    by_position = table.toDF(*[f"c{i}" for i in range(len(all_names))])
-    medians = exact_medians(by_position, [f"c{index[n]}" for n in kinds])
-    names = [n for n in kinds if medians[f"c{index[n]}"] is not None]
-    prep.state.medians = {n: medians[f"c{index[n]}"] for n in names}
+    kinds = {n: kind for n, kind in features.model_feature_columns(table) if n not in ("is_test", WEIGHT)}
+    index = {n: f"c{i}" for i, n in enumerate(all_names)}
+    found = exact_medians(table.toDF(*index.values()), [index[n] for n, kind in kinds.items() if kind == "numeric"])
+    medians = {n: found.get(index[n], 0.0) for n in kinds}  # dummies are never missing
+    names = [n for n in kinds if medians[n] is not None]
+    prep.state.medians = {n: medians[n] for n in names}
     prep.state.features = names
     statement = features.feature_statement(prep.state, None, prefix="feature_")
     cols = [f"feature_{i}" for i in range(len(names))]
@@ -369,29 +389,58 @@ def train_risk_model(spark: SparkSession, base_dir: str, model_path: str, audit_
     transformed = model.transform(test)
     scored = transformed.select(*KEYS, F.col(LABEL).alias("actual_disputed"), *cols,
                                 models.risk_score(transformed).alias("risk_score"))
-    scored = _materialise(spark, scored, "risk_test_scores")
+    scores_path = _new_stage(spark, "risk_test_scores")
+    scored = _materialise(spark, scored, "risk_test_scores", scores_path)
     cutoff = decisions.risk_cutoff(scored)
     decided = decisions.decide(scored, cutoff)
     feature_map = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(c) for c in cols]))
-    trail_cols = [*KEYS, "features", "risk_score", "actual_disputed", "decision"]
     write_audit_trail(decided.select(*KEYS, feature_map.alias("features"), "risk_score",
                                      "actual_disputed", "decision"), audit_path)
-    trail = read_audit_trail(spark, audit_path, trail_cols)
-    coefs = models.coefficients(model, names)
-    return RiskModelRun(model, names, coefs, cutoff,
-                        trail.select(*KEYS, "risk_score", "actual_disputed", "decision"),
-                        audit_path, model_path, scored.select(*KEYS, "actual_disputed", *cols),
-                        test.drop("is_test", WEIGHT))
+    return RiskModelRun(model, names, models.coefficients(model, names), cutoff, audit_path, model_path, scores_path,
+                        prep.path, spark)
+
+
+_RUN = ("inputs string, names array<string>, coefficients array<struct<name: string, value: double>>, cutoff double, "
+        "audit_path string, model_path string, scores_path string, rows_path string")
+
+
+def _input_version(spark: SparkSession, base_dir: str) -> str:
+    """A digest of the names, sizes and times of the feeds' files."""
+    files = None
+    for table in (PAYMENTS, ORDERS, DISPUTES):
+        own = spark.read.parquet(table_path(base_dir, table)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files = own if files is None else files.unionAll(own)
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
+def _train(spark: SparkSession, base_dir: str) -> RiskModelRun:
+    """A new training run, stored with what it was trained on."""
+    inputs, name = _input_version(spark, base_dir), uuid.uuid4().hex
+    run = train_risk_model(spark, base_dir, work_path(spark, "models", "risk_model", name),
+                           work_path(spark, "decision_audit_trail", name))
+    entry = (inputs, run.feature_names, run.coefficients, run.cutoff, run.audit_path, run.model_path, run.scores_path, run.rows_path)
+    write_stage(spark.createDataFrame([entry], _RUN), report_path(spark, base_dir, "risk_model_training", "run"))
+    return run
 
 
 def _run(spark: SparkSession, base_dir: str) -> RiskModelRun:
-    return train_risk_model(spark, base_dir, work_path(spark, "models", "risk_model", source_name(base_dir)),
-                            work_path(spark, "decision_audit_trail", source_name(base_dir)))
+    """The stored run that was trained on the folder's present files; a new one if there is none."""
+    try:
+        stored = read_stage(spark, report_path(spark, base_dir, "risk_model_training", "run")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is None or stored.inputs != _input_version(spark, base_dir):
+        return _train(spark, base_dir)
+    return RiskModelRun(PipelineModel.load(stored.model_path), stored.names, [tuple(pair) for pair in stored.coefficients],
+                        stored.cutoff, stored.audit_path, stored.model_path, stored.scores_path, stored.rows_path, spark)
 
 
 def risk_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decisions on the held-out rows; the model's reports are stored beside them."""
-    run = _run(spark, base_dir)
+    run = _train(spark, base_dir)
     for name, report in risk_model_report(run, spark).items():
         store_report(report, base_dir, "risk_model_training", name)
     return run.decisions

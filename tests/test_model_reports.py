@@ -61,6 +61,20 @@ def test_training_stores_its_reports(spark, sf_small, stored):
     assert spark.read.parquet(report_path(spark, sf_small, "risk_model_training", "top_coefficients")).count() == 10
 
 
+def test_reports_read_the_stored_run(spark, sf_small, run, monkeypatch, tmp_path):
+    def no_training(*_):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(mod, "train_risk_model", no_training)
+    assert mod.top_coefficients(spark, sf_small).count() == 10
+    same = mod.saved_model_rescoring(spark, sf_small)
+    assert same.where("rescored_rows <> stored_rows or max_abs_difference > 1e-12").count() == 0 < same.count()
+    for name in ("payments", "shop_orders", "disputes"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(AssertionError, match="trained again"):
+        mod.top_coefficients(spark, str(tmp_path))
+
+
 def test_forest_interval(spark, sf_small):
     got = mod.forest_bootstrap_auc_interval(spark, sf_small, trees=10).first()
     assert 0 <= got.auc_lower <= got.auc_mean <= got.auc_upper <= 1
