@@ -28,7 +28,7 @@ LEAST_BLOCK = -6.0
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|iframe|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?(?:false|until))|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Elements that hold text on lines of its own.
@@ -46,11 +46,25 @@ comment comments complementary consent contentinfo cookie cookies disqus feedbac
 modal nav navbar navigation newsletter notice notices overlay pagination pager popup promo promotion recommended
 related reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription
 tags toolbar topbar widget""".split())
+#: First words of names that tell how a page is laid out, such as "no-sidebar", and not what the element is.
+LAYOUT_NAMES = frozenset("has hide no show with without".split())
+
+
+def _marks_side(attributes: str, article: bool) -> bool:
+    """Whether a container's class, id or role names say that it is not the article; within one, a header is part of it."""
+    words: set[str] = set()
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).split():
+            parts = [part for part in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()) if part]
+            if parts and parts[0] not in LAYOUT_NAMES:
+                words.update(parts)
+    return not words.isdisjoint(SIDE_NAMES - {"header"} if article else SIDE_NAMES)
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """(kind, place, text, inside article) of each tag ("tag", or "br") and run of text ("text")."""
     open_elements: list[tuple[str, bool, bool]] = [("body", False, False)]
+    open_names: Counter = Counter()
     block, links = "body", 0
     for match in _TOKEN.finditer(page):
         closing, name = match[2], match[3]
@@ -72,14 +86,14 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
                 _, side, article = open_elements[-1]
                 own = name in SIDE_ELEMENTS and not (name == "header" and article)
                 if match[4]:
-                    names = " ".join("".join(found) for found in _NAMES.findall(match[4]))
-                    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-                    own = own or bool(_HIDDEN.search(match[4])) or (name != "body" and not words.isdisjoint(SIDE_NAMES))
+                    own = own or bool(_HIDDEN.search(match[4])) or (name != "body" and _marks_side(match[4], article))
                 open_elements.append((name, side or own, article or name in ("article", "main")))
-            else:
-                at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
-                if at:
-                    del open_elements[at:]
+                open_names[name] += 1
+            elif open_names[name]:  # it also closes what was left open inside
+                closed = ""
+                while closed != name:
+                    closed = open_elements.pop()[0]
+                    open_names[closed] -= 1
         block = open_elements[-1][0] if closing else name
         yield "tag", name, "", open_elements[-1][2]
 

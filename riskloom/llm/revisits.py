@@ -52,11 +52,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     describe the body. Of two responses at one time the larger ``record_id``
     counts as later, and a revisit never refers to a response at its own time.
     Captures without url or time cannot be placed: revisits among them have
-    ``no response``. Repeated captures are kept.
+    ``no response``. Repeated captures are kept. Header names are lower-cased,
+    and different values of names that then agree are joined by ", ".
     """
-    names = F.map_from_entries(F.array_distinct(F.transform(
-        F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    given = F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>")))
+    keys = F.array_distinct(F.transform(given, lambda header: F.lower(header["key"])))
+    names = F.map_from_arrays(keys, F.transform(keys, lambda key: _joined(F.transform(
+        F.filter(given, lambda header: (F.lower(header["key"]) == key) & header["value"].isNotNull()), lambda header: header["value"]))))
     rows = captures.where("status in (200, 304)").select(
         "record_id", canonical_url("url").alias("url"), "fetched_at", "status", names.alias("headers"))
     placed = F.col("url").isNotNull() & F.col("fetched_at").isNotNull()
@@ -82,6 +84,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.when(_outcome() == "resolved", _merged(F.col("found.headers"), F.col("headers"))).alias("headers"))
 
 
+def _joined(values: Column) -> Column:
+    return F.when(F.size(values) > 0, F.array_join(F.array_sort(F.array_distinct(values)), ", "))
+
+
 def _outcome() -> Column:
     def changed(name: str) -> Column:
         return F.col("headers")[name] != F.coalesce(F.col("found.headers")[name], F.lit(""))

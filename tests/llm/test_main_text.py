@@ -1,3 +1,5 @@
+import time
+
 from riskloom.llm.main_text import extract_main_text, learn_places, main_text
 
 #: Made-up pages in the shapes that sites use.
@@ -26,6 +28,21 @@ def test_odd_pages():
     assert main_text("<p title='" + "x" * 100_000 + "<p>after all", {}) != ""
 
 
+def test_names_that_describe_the_layout():
+    page = PLAIN.replace("<article>", '<main class="content no-sidebar has-comments">').replace("</article>", "</main>")
+    assert main_text(page, {}) == WANTED
+    page = PLAIN.replace("<article><header>", '<article><div class="entry-header">').replace("</h1></header>", "</h1></div>")
+    assert main_text(page, {}) == WANTED
+    assert main_text('<div class="post-sidebar"><p>Some links to other pages</p></div><p>The text itself</p>', {}) == "The text itself"
+
+
+def test_time_grows_with_the_page_only():
+    started = time.perf_counter()
+    for page in ("<a " * 350_000, "<div>" * 100_000 + "</ul>" * 100_000, '<a "' * 250_000, "<ul>" * 100_000 + "</ol></div>" * 50_000):
+        main_text(page, {})
+    assert time.perf_counter() - started < 20
+
+
 def test_weights_are_learned(spark):
     page = "<body><article><dl><dt>term of the text</dt></dl></article><p>outside words here</p></body>"
     pages = spark.createDataFrame([(i, "u", page, "x") for i in range(40)] + [(None, None, None, "x"), (1, "u", PLAIN, "x")],

@@ -49,3 +49,12 @@ def test_odd_rows(spark):
     assert got == [(1, "no response", None), (2, "no response", None), (4, "no response", None),
                    (5, "resolved", 3), (5, "resolved", 3)]
     assert resolve_revisits(frame.limit(0)).collect() == []
+
+
+def test_header_names_in_several_spellings(spark):
+    """Made-up headers; some servers send a name twice."""
+    at = datetime(2024, 1, 1)
+    rows = [(1, "u", at, 200, {"Set-Cookie": "b", "set-cookie": "a", "ETAG": "x", "etag": "x", "Via": None}, 0, ""),
+            (2, "u", at + timedelta(1), 304, {"ETag": "x", "VIA": "p", "via": None}, 0, "")]
+    found, = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert found.outcome == "resolved" and found.headers == {"set-cookie": "a, b", "etag": "x", "via": "p"}
