@@ -2,9 +2,12 @@
 
 import math
 import os
+import random
 
 import numpy as np
+import pytest
 
+from riskloom.operators import models
 from riskloom.plans import diagnostics, modelling
 from riskloom.plans.history import HISTORY_ENRICHED_PAYMENTS_SQL
 from tests.compare import duck
@@ -48,3 +51,15 @@ def test_model_comparison_laws(spark):
     assert n["C"] == n["A"] + n["B"] and n["E"] == n["A"] + n["B"] + n["D"] and n["F"] == n["E"]
     assert all(0.0 <= r["roc_auc"] <= 1.0 for r in got.values())
     assert got["F"]["roc_auc"] > 0.5
+
+
+def test_forest_does_not_depend_on_partitions(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.random(), rng.random(), rng.choice([1.0, 2.5])) for i in range(3000)]  # made up for the test
+    frame = spark.createDataFrame([(*row, int(rng.random() < row[1] * row[2])) for row in rows],
+                                  "row int, a double, b double, weight double, label int")
+    scores = []
+    for parts in (4, 9):
+        model = models.fit_pipeline(frame.repartition(parts), None, ["a", "b"], models.forest("weight", "label", trees=15))
+        scores.append({row.row: row.risk_score for row in models.score(model, frame, ["row"]).collect()})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
