@@ -43,9 +43,13 @@ def remove_stage(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def write_audit_trail(df: DataFrame, path: str) -> None:
-    """Save the decision log partitioned by ``decision``, replacing the previous one."""
-    write_stage(df, path, partition_by=["decision"])
+def write_audit_trail(df: DataFrame, path: str, key: str = "transaction_id") -> None:
+    """Save the decision log partitioned by ``decision``, replacing the previous one.
+
+    Rows are dealt into files by ranges of ``key`` and sorted by it, so the
+    statistics of a file tell whether it can hold a case, and a lookup skips the others.
+    """
+    write_stage(df.repartitionByRange(key).sortWithinPartitions("decision", key), path, partition_by=["decision"])
 
 
 def read_audit_trail(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

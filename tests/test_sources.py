@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from riskloom.operators import decisions
+from riskloom.sources.stages import read_audit_trail, write_audit_trail
 from riskloom.sources.tables import DISPUTES, ORDERS, PAYMENTS, read_table
 from tests.conftest import data_root
 
@@ -54,3 +56,19 @@ def test_strict_reading_rejects_unreadable_times(spark):
     assert sorted(r[1] is None for r in lenient.collect()) == [False, True]
     with pytest.raises(Exception):
         read_table(spark, out, ORDERS, fmt="csv", strict=True).collect()
+
+
+def test_case_lookup_skips_most_files(spark, tmp_path):
+    cases = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("transaction_id"),
+                                       F.when(F.col("id") % 10 == 0, "escalate").otherwise("resolve").alias("decision"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_audit_trail(cases.repartition(5), str(tmp_path / "trail"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    wanted = cases.first().transaction_id
+    groups = [file.metadata.row_group(i).column(0).statistics for file in map(pq.ParquetFile, (tmp_path / "trail").rglob("*.parquet"))
+              for i in range(file.metadata.num_row_groups)]
+    assert len(groups) >= 16 and sum(group.min <= wanted <= group.max for group in groups) <= 2
+    trail = read_audit_trail(spark, str(tmp_path / "trail"), cases.columns)
+    assert trail.count() == 20_000 and decisions.inspect_case(trail, wanted, ["transaction_id", "decision"]).count() == 1
