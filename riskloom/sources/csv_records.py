@@ -122,12 +122,19 @@ def _record_cutter(parts: dict[int, FilePart]):
                     rest = np.flatnonzero(~alone)[1:]
                 else:
                     rest = np.flatnonzero(~alone)
-                yield rows("record", here.number, own.filter(pa.array(alone)))
+                ended, texts = [], []
                 for line in rest.tolist():
                     piece.append(own[line].as_py())
                     if not after[line + 1]:
-                        yield rows(kind, here.number, ["\n".join(piece)])
+                        if kind == "record":
+                            ended.append(line)
+                            texts.append("\n".join(piece))
+                        else:
+                            yield rows(kind, here.number, ["\n".join(piece)])
                         kind, piece = "record", []
+                # Records of one line and of several leave in the order of the file.
+                whole = pa.concat_arrays([own.filter(pa.array(alone)), pa.array(texts, own.type)])
+                yield rows("record", here.number, whole.take(pa.array(np.argsort(np.r_[np.flatnonzero(alone), np.array(ended, np.int64)]))))
         if piece:
             yield rows("begun" if kind == "record" else kind, here.number, ["\n".join(piece)])
     return cut
