@@ -165,7 +165,9 @@ def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buc
 
     Every write replaces exactly the partitions of the current batch id
     (dynamic partition overwrite) and reads only versions up to it, so
-    replaying a batch after a crash gives the same store. A payment id is
+    replaying a batch after a crash gives the same store. Rows are brought
+    together by partition first: otherwise every task would write a file in
+    every month, and small files would take most of the time. A payment id is
     assumed to keep its month (copies and re-exports share ``paid_at``).
     """
     orders = orders.select(*order_columns(orders))
@@ -179,11 +181,11 @@ def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buc
         month = F.date_trunc("month", F.col("paid_at")).cast("date")
 
         po = labels.payments_with_orders(pay, orders).withColumn("month", month)
-        (po.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").options(**dynamic)
+        (po.withColumn("batch", F.lit(batch_id)).hint("rebalance", "month").write.mode("overwrite").options(**dynamic)
          .partitionBy("month", "batch").parquet(f"{store}/payments"))
         (pay.select("transaction_id", month.alias("month")).distinct()
          .withColumn("bucket", _bucket("transaction_id", buckets)).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").options(**dynamic).partitionBy("bucket", "batch")
+         .hint("rebalance", "bucket").write.mode("overwrite").options(**dynamic).partitionBy("bucket", "batch")
          .parquet(f"{store}/index"))
 
         # Disputes of this batch plus those still waiting from earlier batches.
@@ -202,7 +204,7 @@ def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buc
             located = waiting.drop("bucket").withColumn("month", F.lit(None).cast("date"))
         located = located.persist()
         (located.where(F.col("month").isNotNull()).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").options(**dynamic).partitionBy("month", "batch")
+         .hint("rebalance", "month").write.mode("overwrite").options(**dynamic).partitionBy("month", "batch")
          .parquet(f"{store}/disputes"))
         # Written even when empty: the next batch must not find an older version.
         (located.where(F.col("month").isNull()).drop("month")
@@ -227,7 +229,7 @@ def incremental_labeller(spark: SparkSession, orders: DataFrame, store: str, buc
         rows = stored_po.join(dl, (stored_po["transaction_id"] == F.col("__t"))
                               & (stored_po["month"] == F.col("__m")), "left").drop("__t", "__m")
         rows = rows.withColumn("is_disputed", F.coalesce("is_disputed", F.lit(0)).cast("int"))
-        rows.write.mode("overwrite").options(**dynamic).partitionBy("month").parquet(f"{store}/labelled")
+        rows.hint("rebalance", "month").write.mode("overwrite").options(**dynamic).partitionBy("month").parquet(f"{store}/labelled")
 
     return merge
 

@@ -27,6 +27,16 @@ def test_a_waiting_dispute_is_filed_once(spark, sf_small):
     assert {tuple(r) for r in rows.collect()} == {(ids[0], 1, 1), (ids[1], 1, 0), (ids[2], 1, 0)}
 
 
+def test_a_batch_writes_one_file_for_each_month(spark, sf_small):
+    raw = read_raw_tables(spark, sf_small)
+    store = work_path(spark, "tests", uuid.uuid4().hex)
+    merge = incremental_labeller(spark, raw.orders, store)
+    merge(event_stream(raw.payments.repartition(8), raw.disputes.repartition(8)), 0)
+    for table in ("payments", "disputes", "labelled"):
+        stored = spark.read.parquet(f"{store}/{table}")
+        assert len(stored.inputFiles()) == stored.select("month").distinct().count(), table
+
+
 def test_a_second_folder_leaves_the_first_result_readable(spark, sf_small, sf_mid):
     first = labelled_payments(spark, sf_small)
     second = labelled_payments(spark, sf_mid)
