@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import count_vector_join as join
 from tests.llm.test_near_duplicates import brute_force, made_up_rows
@@ -21,6 +22,18 @@ def test_components_match_all_pairs(spark, monkeypatch, block, frequent, shown):
     assert got == brute_force(rows, 5, 80)
 
 
+@pytest.mark.parametrize("rows,broadcast", [(30, False), (1000, True)])
+def test_members_of_many_blocks_are_broadcast_only_if_few(spark, monkeypatch, rows, broadcast):
+    monkeypatch.setattr(join, "BLOCK_SHINGLES", 100)
+    monkeypatch.setattr(join, "BROADCAST_ROWS", rows)
+    texts = spark.createDataFrame([(i, "x") for i in range(20)], "node bigint, text string")
+    classes = texts.select(F.col("node").alias("class"), F.col("node").alias("first"), F.col("node").alias("set_a"),
+                           F.lit(50).cast("bigint").alias("n_shingles"))
+    groups = spark.range(1, 20).select(F.col("id").alias("node"), F.lit(0).cast("bigint").alias("root"))
+    plan = join._verified_links(texts, classes, groups, 5, 80)._jdf.queryExecution().analyzed().toString()
+    assert ("strategy=broadcast" in plan) == broadcast
+
+
 def test_null_and_repeated_ids(spark):
     one, two = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
     docs = spark.createDataFrame([(None, one), (3, one), (3, two), (8, one), (9, two + " end"), (2, two + " the end")],
