@@ -63,3 +63,11 @@ def test_forest_does_not_depend_on_partitions(spark):
         model = models.fit_pipeline(frame.repartition(parts), None, ["a", "b"], models.forest("weight", "label", trees=15))
         scores.append({row.row: row.risk_score for row in models.score(model, frame, ["row"]).collect()})
     assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
+
+def test_forest_of_many_rows_takes_small_passes(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_A_PARTITION", 500)
+    frame = spark.range(2000).selectExpr("id % 7 / 7.0 AS a", "1.0 AS weight", "CAST(id % 7 > 3 AS int) AS label")
+    model = models.fit_pipeline(frame, None, ["a"], models.forest("weight", "label", trees=5))
+    assert model.stages[-1].getMaxMemoryInMB() == models.CACHED_MB
+    assert all((row.risk_score > 0.5) == bool(row.label) for row in models.score(model, frame, ["label"]).collect())
