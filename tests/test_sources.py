@@ -72,3 +72,11 @@ def test_case_lookup_skips_most_files(spark, tmp_path):
     assert len(groups) >= 16 and sum(group.min <= wanted <= group.max for group in groups) <= 2
     trail = read_audit_trail(spark, str(tmp_path / "trail"), cases.columns)
     assert trail.count() == 20_000 and decisions.inspect_case(trail, wanted, ["transaction_id", "decision"]).count() == 1
+
+
+def test_wide_audit_columns_are_built_after_sorting(spark, tmp_path):
+    cases = spark.range(100).selectExpr("CAST(id AS string) AS transaction_id", "'resolve' AS decision", "id * 2.0 AS amount")
+    columns = ["transaction_id", F.create_map(F.lit("amount"), F.col("amount")).alias("features"), "decision"]
+    write_audit_trail(cases, str(tmp_path / "trail"), columns=columns)
+    trail = read_audit_trail(spark, str(tmp_path / "trail"), ["transaction_id", "features", "decision"]).collect()
+    assert {row.transaction_id: row.features for row in trail} == {str(i): {"amount": i * 2.0} for i in range(100)}
