@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources.stages import read_stage, write_stage
@@ -23,9 +23,19 @@ def import_feeds(spark: SparkSession, csv_dir: str, out_dir: str, strict: bool =
 
 
 def filled_columns(df: DataFrame, name: str) -> DataFrame:
-    """Per column of ``df``: its rows, how many are filled, and how many different values they hold."""
-    counts = df.agg(F.count("*").alias("rows"), *[count(F.col(f"`{column}`")).alias(f"{kind}{i}") for i, column in enumerate(df.columns)
-                                                  for kind, count in (("filled", F.count), ("distinct", F.count_distinct))])
-    columns = F.array(*[F.struct(F.lit(column).alias("column_name"), "rows", F.col(f"filled{i}").alias("filled"),
-                                 F.col(f"distinct{i}").alias("distinct_values")) for i, column in enumerate(df.columns)])
-    return counts.select(F.lit(name).alias("table_name"), F.inline(columns))
+    """Per column of ``df``: its rows, how many are filled, and how many different values they hold.
+
+    Values are counted as rows of their own, which stay narrow however many columns there are.
+    """
+    def text(column: str, kind: str) -> Column:
+        value = F.col(f"`{column}`")
+        return (value + F.lit(0.0) if kind in ("double", "float") else value).cast("string")  # -0.0 is 0.0
+
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(column).alias("column_name"), text(column, kind).alias("value"), F.lit(1).alias("n"))
+                                          for column, kind in df.dtypes])))
+    # Columns of a table without rows are listed too.
+    known = df.sparkSession.createDataFrame([(column, None, 0) for column in df.columns], "column_name string, value string, n int")
+    counts = values.unionAll(known).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return counts.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"),
+        F.count("value").alias("distinct_values"))
