@@ -165,3 +165,12 @@ def test_order_grouped_split_laws(spark):
     assert len({r["group_key"] for r in rows}) == len(rows)
     again = sorted((r["group_key"], r["is_test"]) for r in mod.order_grouped_split(spark, base).collect())
     assert again == sorted((r["group_key"], r["is_test"]) for r in rows)
+
+
+def test_columns_without_nulls_need_no_median(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(mod, "exact_medians", lambda df, columns: asked.extend(columns) or {c: 3.0 for c in columns})
+    frame = spark.range(4).select("id", F.when(F.col("id") > 0, 1.0).alias("a"), F.col("id").isNull().cast("double").alias("b"))
+    filled, medians = mod._imputed(frame, ["a", "b"], ["id"])
+    assert asked == ["a"] and medians == {"a": 3.0, "b": 0.0}
+    assert [tuple(row) for row in filled.orderBy("id").collect()] == [(0, 3.0, 0.0), (1, 1.0, 0.0), (2, 1.0, 0.0), (3, 1.0, 0.0)]
