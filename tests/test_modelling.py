@@ -174,3 +174,8 @@ def test_columns_without_nulls_need_no_median(spark, monkeypatch):
     filled, medians = mod._imputed(frame, ["a", "b"], ["id"])
     assert asked == ["a"] and medians == {"a": 3.0, "b": 0.0}
     assert [tuple(row) for row in filled.orderBy("id").collect()] == [(0, 3.0, 0.0), (1, 1.0, 0.0), (2, 1.0, 0.0), (3, 1.0, 0.0)]
+
+
+def test_the_risk_model_prepares_only_what_features_are_made_of(spark, sf_small):
+    rows = mod.prepare(spark, sf_small).rows
+    assert set(rows.columns) == {*mod.SPLIT_KEEP, "order_purchase_timestamp", *features.CURRENT_NUMERIC, *features.CATEGORICALS}
