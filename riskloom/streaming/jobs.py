@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators import decisions, labels, models
+from riskloom.operators import decisions, features, labels, models
+from riskloom.sources.stages import read_stage, write_stage
 from riskloom.sources.tables import order_columns, payments_columns
 from riskloom.streaming.change_log import change_writer, current_rows
 
@@ -38,15 +39,27 @@ def run_available(query: StreamingQuery, wait: bool) -> StreamingQuery:
 # ------------------------------------------------------------ payment scoring
 
 
+def store_order_snapshots(orders: DataFrame, path: str) -> DataFrame:
+    """The fullest snapshot of every order, with the columns that the risk model reads, stored at ``path``.
+
+    Every micro-batch reads the static side again, so what is found once here is not
+    searched in each of them.
+    """
+    fullest = labels.fullest_orders(orders)
+    write_stage(fullest.select("order_id", *features.input_columns(fullest)), path)
+    return read_stage(orders.sparkSession, path)
+
+
 def score_payments(payments: DataFrame, orders: DataFrame, model: PipelineModel,
-                   cutoff: float | None) -> DataFrame:
+                   cutoff: float | None, stored: bool = False) -> DataFrame:
     """Score a (streaming) payment feed with a saved risk model and a frozen cutoff.
 
     Each payment is joined to the fullest snapshot of its order (static side) and
-    gets ``risk_score`` and an escalate/resolve ``decision``.
+    gets ``risk_score`` and an escalate/resolve ``decision``. With ``stored``,
+    ``orders`` comes from :func:`store_order_snapshots`.
     """
     p = payments.select(*payments_columns(payments))
-    o = labels.fullest_orders(orders)
+    o = orders if stored else labels.fullest_orders(orders)
     joined = p.join(o, p["canonical_order_id"] == o["order_id"], "left")
     scored = model.transform(joined)
     out = scored.select("transaction_id", "paid_at", models.risk_score(scored).alias("risk_score"))
@@ -55,12 +68,13 @@ def score_payments(payments: DataFrame, orders: DataFrame, model: PipelineModel,
 
 def start_payment_scoring(stream: DataFrame, orders: DataFrame, model: PipelineModel,
                           cutoff: float | None, sink: str, checkpoint: str,
-                          wait: bool = True) -> StreamingQuery:
+                          wait: bool = True, stored: bool = False) -> StreamingQuery:
     """Append decisions for every arriving payment to the Parquet table at ``sink``."""
-    out = score_payments(stream, orders, model, cutoff)
-    query = (out.writeStream.format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
+    out = score_payments(stream, orders, model, cutoff, stored)
+    with models.compiled_features(stream.sparkSession):  # a stream keeps the settings it started with
+        query = (out.writeStream.format("parquet").option("path", sink)
+                 .option("checkpointLocation", checkpoint).outputMode("append")
+                 .trigger(availableNow=True).start())
     return run_available(query, wait)
 
 
