@@ -11,10 +11,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import exact_medians, exact_quantiles
+from riskloom.functions.quantiles import exact_quantiles
 from riskloom.operators import features, metrics, models
 from riskloom.plans.claims import CANONICAL_PAYMENTS_SQL, canonical_table
 from riskloom.plans.common import load
@@ -67,12 +68,14 @@ def backtest(payments: DataFrame, review_share: float = 0.1, parallelism: int =
                                         models.logistic(_WEIGHT, _KNOWN, train_rows, tol=1e-8))
             return models.score(model, rows.where(F.col("quarter") == F.lit(quarter)), ["quarter", "is_disputed"])
 
-        with ThreadPoolExecutor(parallelism) as pool:
-            scored = list(pool.map(scores, fitted))
-        everything = scored[0]
-        for part in scored[1:]:
-            everything = everything.unionAll(part)
-        quality = _quality(checkpoint(everything), fitted, review_share)
+        with models.compiled_features(spark):
+            with ThreadPoolExecutor(parallelism) as pool:
+                scored = list(pool.map(scores, fitted))
+            everything = scored[0]
+            for part in scored[1:]:
+                everything = everything.unionAll(part)
+            everything = checkpoint(everything)
+        quality = _quality(everything, fitted, review_share)
     return spark.createDataFrame([(q, *counts[q], *quality.get(q, (None, None))) for q in quarters], schema)
 
 
@@ -103,12 +106,15 @@ def _feature_states(rows: DataFrame, quarters: list[date]) -> dict[date, feature
     plain = rows.drop(*_OUTCOME)
     derived = features.with_derived(plain, features.FeatureState())
     names = [name for name, _ in features.model_feature_columns(derived)]
+    # Kept once for all quarters; a copy of the values for each quarter would not fit in memory.
+    derived = derived.select("quarter", *names).persist(StorageLevel.MEMORY_AND_DISK)
     wide = derived.select(*[past(q, F.col(name)).alias(f"{name}_{i}") for i, q in enumerate(quarters) for name in names])
-    medians = exact_medians(wide, wide.columns)
+    medians = {name: found[0] for name, found in exact_quantiles(wide, wide.columns, [0.5], persist=False).items()}
     amounts = [medians[f"payment_value_{i}"] for i in range(len(quarters))]
     filled = derived.select(*[past(q, features.fill_missing("payment_value", amount)).alias(f"q{i}")
                               for i, (q, amount) in enumerate(zip(quarters, amounts))])
-    edges = exact_quantiles(filled, filled.columns, [1 / 3, 2 / 3])
+    edges = exact_quantiles(filled, filled.columns, [1 / 3, 2 / 3], persist=False)
+    derived.unpersist()
     encoded = [name for name in features.CATEGORICALS if name in plain.columns]
     levels = (plain.select("quarter", F.inline(F.array(*[
         F.struct(F.lit(name).alias("name"), F.col(name).alias("level")) for name in encoded])))
@@ -126,7 +132,7 @@ def _feature_states(rows: DataFrame, quarters: list[date]) -> dict[date, feature
 def _quality(scored: DataFrame, quarters: list[date], review_share: float) -> dict[date, tuple[float, float]]:
     """ROC-AUC of each quarter's scores, and the share of its disputes among the reviewed payments."""
     wide = scored.select(*[F.when(F.col("quarter") == F.lit(q), F.col("risk_score")).alias(f"q{i}") for i, q in enumerate(quarters)])
-    cutoffs = exact_quantiles(wide, wide.columns, [1 - review_share])
+    cutoffs = exact_quantiles(wide, wide.columns, [1 - review_share], persist=False)
     caught = scored.where("is_disputed = 1").agg(*[
         (F.count_if((F.col("quarter") == F.lit(q)) & (F.col("risk_score") >= cutoffs[f"q{i}"][0]))
          / F.count_if(F.col("quarter") == F.lit(q))).alias(f"q{i}") for i, q in enumerate(quarters)]).first()
